@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from stayframe import spec
 
-# ASCII white space trimmed around numbers: space, tab, LF, VT, FF, CR.
-_WS = r"[ \t\n\x0B\f\r]"
-_TRIM = rf"^{_WS}+|{_WS}+$"
 # Decimal text as Python's float() accepts it, without nan: optional sign, then
 # inf/infinity, or digits with single underscores between them, an optional
 # point and fraction (or a point and digits), and an optional exponent.
@@ -32,7 +29,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_ascii(c: str | Column) -> Column:
     """Strip ASCII white space at both ends."""
-    return F.regexp_replace(_col(c), _TRIM, "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def null_if_missing(c: str | Column, tokens: tuple[str, ...] = spec.MISSING_TOKENS) -> Column:
@@ -46,7 +43,7 @@ def parse_number(c: str | Column) -> Column:
     trimmed = trim_ascii(c)
     return F.when(
         trimmed.rlike(NUMBER_PATTERN),
-        F.regexp_replace(trimmed, "_", "").try_cast("double"),
+        F.translate(trimmed, "_", "").try_cast("double"),
     )
 
 

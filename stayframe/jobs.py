@@ -22,7 +22,7 @@ from stayframe.operators import timeseries as TS
 from stayframe.plans import extract as X
 from stayframe.plans import hourly as H
 from stayframe.plans.ordering import number_within_groups
-from stayframe.plans.sizing import scratch_path
+from stayframe.plans.storage import materialize, scratch_path
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
 
@@ -40,7 +40,7 @@ def _raw_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return C.build_cohort(_patients(spark, source_dir))
+    return C.build_cohort(_patients(spark, source_dir), materialize=materialize)
 
 
 def _model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +141,9 @@ def encode_diagnosis_file_order(spark: SparkSession, source_dir: str) -> DataFra
     raw = R.read_with_file_order(spark, R.table_path(source_dir, "patient"))
     ordered = R.bind(raw, spec.PATIENT_SCHEMA, null_tokens=True,
                      extra=("_file_path", "_row_index"))
-    stays, _ = C.build_cohort(ordered, order=("_file_path", "_row_index"))
+    stays, _ = C.build_cohort(
+        ordered, order=("_file_path", "_row_index"), materialize=materialize
+    )
     return stays.select(spec.STAY, "apacheadmissiondx")
 
 

@@ -8,7 +8,7 @@ diagnosis label (dictionary).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,17 +141,21 @@ def build_cohort(
     min_age: int = spec.MIN_AGE,
     max_age: int = spec.MAX_AGE,
     order: Sequence[str] = (spec.STAY,),
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The 13-column coded stay table of the cohort and its diagnosis dictionary.
 
     ``patients`` must carry the stay columns, ``uniquepid`` and any ``order``
     columns. Take :func:`select_model_columns` of the first result for the
-    model statics.
+    model statics. ``materialize`` (for instance a checkpoint) is applied to the
+    eligible stays, the dictionary and the result. Each is read by several
+    branches of the plans downstream, so storing it computes it once.
     """
-    eligible = eligible_stays(patients, min_age, max_age)
-    dictionary = diagnosis_dictionary(eligible, order)
+    keep = materialize or (lambda df: df)
+    eligible = keep(eligible_stays(patients, min_age, max_age))
+    dictionary = keep(diagnosis_dictionary(eligible, order))
     coded = apply_dictionary(encode_categories(eligible), dictionary)
     stays = coded.select(
         *[F.col(c).cast(spec.MODEL_TYPES[c]).alias(c) for c in spec.STAY_COLUMNS]
     )
-    return stays, dictionary
+    return keep(stays), dictionary

@@ -23,7 +23,10 @@ from stayframe import spec
 from stayframe.functions import values as V
 from stayframe.plans.ordering import number_within_groups
 
-_NAN = F.lit(float("nan"))
+
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
 
 
 def _resolved(values: Column) -> Column:
@@ -42,7 +45,7 @@ def resolve_duplicates(
 ) -> DataFrame:
     """One value per (stay, offset, name): null if any is null, else the largest."""
     return events.groupBy(stay_col, offset_col, name_col).agg(
-        _resolved(F.coalesce(F.col(value_col), _NAN)).alias(value_col)
+        _resolved(F.coalesce(F.col(value_col), _nan())).alias(value_col)
     )
 
 
@@ -51,7 +54,7 @@ def _variable_aggregates(
 ) -> list[Column]:
     name, value = F.col(name_col), F.col(value_col)
     return [
-        _resolved(F.when(name == v, F.coalesce(value, _NAN))).alias(spec.column_name(v))
+        _resolved(F.when(name == v, F.coalesce(value, _nan()))).alias(spec.column_name(v))
         for v in variables
     ]
 

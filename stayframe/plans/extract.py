@@ -34,6 +34,7 @@ from stayframe.operators import events as E
 from stayframe.operators import quality as Q
 from stayframe.plans import hourly as H
 from stayframe.plans.sizing import broadcast_if_small
+from stayframe.plans.storage import materialize
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
 
@@ -88,7 +89,7 @@ def extract_hourly_dataset(
         return os.path.join(output_dir, name)
 
     patients = R.read_patient(spark, source_dir, source_format)
-    stays, _ = C.build_cohort(patients)
+    stays, _ = C.build_cohort(patients, materialize=materialize)
     S.write_table(stays, out("stays"), export_format)
     stays = S.read_table_back(spark, out("stays"), STAY_TABLE_SCHEMA, export_format)
     model = C.select_model_columns(stays)

@@ -1,11 +1,7 @@
-"""Size checks that gate explicit broadcasts, and the shared scratch location."""
+"""Size checks that gate explicit broadcasts."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,24 +19,3 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> tuple[
     if at_most_rows(df, limit):
         return F.broadcast(df), True
     return df, False
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder; a fresh local one serves.
-        root = tempfile.mkdtemp(prefix="stayframe-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return root
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run's outputs."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

@@ -51,11 +51,19 @@ def read_table_back(
 
 def write_per_stay(
     df: DataFrame, path: str, order: Sequence[str], fmt: str = "parquet",
-    stay_col: str = spec.STAY,
+    stay_col: str = spec.STAY, num_partitions: int | None = None,
 ) -> str:
-    """One folder per stay, rows sorted by ``order`` with nulls last."""
+    """One folder per stay, rows sorted by ``order`` with nulls last.
+
+    The partition count is explicit (default: the session's shuffle partitions):
+    each task opens one file per stay in its key range, and adaptive execution
+    would otherwise merge small ranges into a few tasks that open thousands of
+    files one after another.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(stay_col).asc()] + [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     _writer(ranged, fmt).partitionBy(stay_col).save(path)
     return path
 

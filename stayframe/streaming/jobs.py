@@ -28,7 +28,7 @@ from stayframe.operators import cohort as C
 from stayframe.operators import events as E
 from stayframe.plans import hourly as H
 from stayframe.plans.extract import STAY_TABLE_SCHEMA
-from stayframe.plans.sizing import scratch_path
+from stayframe.plans.storage import materialize, scratch_path
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
 
@@ -173,7 +173,7 @@ def run_feature_stream(
     stays_dir = os.path.join(root, "stays")
     if not S.path_exists(spark, stays_dir):
         patients = R.bind(R.read_raw(spark, patient_path), spec.PATIENT_SCHEMA, null_tokens=True)
-        S.write_table(C.build_cohort(patients)[0], stays_dir)
+        S.write_table(C.build_cohort(patients, materialize=materialize)[0], stays_dir)
     model = C.select_model_columns(S.read_table_back(spark, stays_dir, STAY_TABLE_SCHEMA))
 
     lab = E.lab_events(R.bind(_source(spark, lab_path, max_files_per_trigger), spec.LAB_SCHEMA))
