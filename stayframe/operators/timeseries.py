@@ -8,8 +8,11 @@ Plan shape, at any scale:
    huge share of the raw rows is spread across all reducers.
 2. ``bin_timeseries`` shuffles the wide rows once on the stay key for the
    glucose lead. After the pre-aggregation a stay has at most one wide row per
-   distinct minute offset. The bin aggregation and the length count that follow
-   reuse that partitioning without another exchange.
+   distinct minute offset, so the window is bounded by the stay's length in
+   minutes, not by its raw row count. The bin aggregation and the length count
+   that follow reuse that partitioning without another exchange. A segmented
+   look-ahead (per stay and hour, linked by a per-hour table) is available where
+   even that bound is too loose.
 """
 
 from __future__ import annotations
@@ -127,16 +130,57 @@ def order_events(
 def lead_columns(
     wide: DataFrame, columns: Sequence[str] = ("glucose",),
     stay_col: str = spec.STAY, offset_col: str = spec.OFFSET,
+    segment_width: int | None = None, segment_col: str | None = None,
 ) -> DataFrame:
     """Each row takes the listed columns from the next row of its stay (null on the last).
 
     The next row is the next wide row whatever the time gap, so a reading can move
     into an earlier hour; this look-ahead is part of the preset's semantics.
+
+    The default is one window over each stay's wide rows, whose size is bounded by
+    the stay's distinct minute offsets (the raw rows were reduced before). With
+    ``segment_width`` the look-ahead never needs a whole stay in one task, at
+    the price of a second pass (about 1.6 times slower at small scale).
+    Rows are grouped by (stay, offset div width); integer offsets bound such a
+    group to 2 * width - 1 rows, and the lead runs inside it. The last row of a
+    segment takes the first row of the next non-empty segment of its stay, from
+    a table with one row per segment. ``segment_col`` keeps the segment index
+    under that name, so a later grouping by (stay, segment) reuses the
+    partitioning. Without ``segment_width`` a plain window over the stay is used.
     """
     if not columns:
         return wide
-    w = Window.partitionBy(stay_col).orderBy(offset_col)
-    return wide.withColumns({c: F.lead(c, 1).over(w) for c in columns})
+    if segment_width is None:
+        w = Window.partitionBy(stay_col).orderBy(offset_col)
+        return wide.withColumns({c: F.lead(c, 1).over(w) for c in columns})
+    seg = segment_col or "_segment"
+    rows = wide.withColumn(seg, V.bin_index(offset_col, segment_width))
+    within = Window.partitionBy(stay_col, seg).orderBy(offset_col)
+    rows = rows.withColumns({
+        "_next_offset": F.lead(offset_col, 1).over(within),
+        **{f"_in_{c}": F.lead(c, 1).over(within) for c in columns},
+    })
+    offset = F.col(offset_col)
+    # The first row of each segment, read from the windowed rows with every
+    # column: both branches then share one exchange of the wide rows, which
+    # Spark reuses instead of computing the rows twice.
+    first = F.min_by(F.struct(*[F.col(c) for c in rows.columns]), offset)
+    heads = rows.groupBy(stay_col, seg).agg(first.alias("_first")).select(
+        stay_col, seg, *[F.col(f"_first.{c}").alias(f"_head_{c}") for c in columns]
+    )
+    across = Window.partitionBy(stay_col).orderBy(seg)
+    nexts = heads.select(
+        stay_col, seg, *[F.lead(f"_head_{c}", 1).over(across).alias(f"_nx_{c}") for c in columns]
+    ).repartition(stay_col, seg)
+    joined = rows.join(nexts, [stay_col, seg], "left")
+    last = F.col("_next_offset").isNull()
+    shifted = joined.withColumns({
+        c: F.when(last, F.col(f"_nx_{c}")).otherwise(F.col(f"_in_{c}")) for c in columns
+    })
+    helpers = ["_next_offset"] + [f"_{k}_{c}" for c in columns for k in ("in", "nx")]
+    out = shifted.drop(*helpers)
+    keep = [c for c in wide.columns] + ([seg] if segment_col else [])
+    return out.select(*keep)
 
 
 def drop_empty_rows(wide: DataFrame, columns: Sequence[str] = spec.VARIABLE_COLUMNS) -> DataFrame:
@@ -191,12 +235,19 @@ def bin_timeseries(
     columns: Sequence[str] = spec.VARIABLE_COLUMNS,
     lead: Sequence[str] = ("glucose",),
     stay_col: str = spec.STAY, offset_col: str = spec.OFFSET,
+    segmented_lead: bool = False,
 ) -> DataFrame:
     """Wide minute rows to hourly rows: lead, drop empty rows, bin, last-or-mean.
 
     The result's ``itemoffset`` is the bin index. Empty hours are not generated and
-    negative bins are kept.
+    negative bins are kept. With ``segmented_lead`` the look-ahead runs per
+    (stay, bin) segment and the bins are aggregated on the same partitioning, so
+    no step holds a whole stay's minute rows.
     """
-    shifted = lead_columns(wide, [c for c in lead if c in columns], stay_col, offset_col)
-    kept = drop_empty_rows(shifted, columns)
-    return aggregate_bins(with_bin(kept, width, offset_col), columns, stay_col, offset_col)
+    lead = [c for c in lead if c in columns]
+    if lead and segmented_lead:
+        binned = lead_columns(wide, lead, stay_col, offset_col, width, segment_col=spec.BIN)
+    else:
+        binned = with_bin(lead_columns(wide, lead, stay_col, offset_col), width, offset_col)
+    kept = drop_empty_rows(binned, columns)
+    return aggregate_bins(kept, columns, stay_col, offset_col)

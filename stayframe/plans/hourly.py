@@ -59,7 +59,8 @@ def binned_from_events(
     """Hourly rows of cohort stays from one cleaned event log, before statics."""
     events = events.where(F.col(spec.OFFSET).isNotNull())
     wide = cohort_wide_rows(events, model.select(spec.STAY))
-    return TS.bin_timeseries(wide, options.bin_width, lead=options.lead_columns)
+    return TS.bin_timeseries(wide, options.bin_width, lead=options.lead_columns,
+                             segmented_lead=options.segmented_lead)
 
 
 def features_from_events(

@@ -202,3 +202,4 @@ class SeriesOptions:
     max_bins: int = MAX_BINS
     strategy: str = "normal"
     lead_columns: tuple[str, ...] = ("glucose",)
+    segmented_lead: bool = False

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
 from stayframe.functions import values as V
 
 
@@ -77,4 +75,4 @@ def test_column_names():
 def test_expressions_stay_native(spark):
     df = spark.createDataFrame([("1",)], "v string").select(V.parse_number("v").alias("x"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and F is not None
+    assert "Python" not in plan
