@@ -33,15 +33,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the stored rows.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the stored rows.
 
     Used for small intermediates that several branches of a plan read (the
     cohort, the diagnosis dictionary): they are computed once, later size checks
-    read stored rows, and a lost executor does not replay their lineage.
+    read stored rows, Spark plans joins from the real file sizes, and a lost
+    executor does not replay their lineage. A plain ``checkpoint()`` of an
+    uncached plan would compute it twice (once to count, once to save).
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
