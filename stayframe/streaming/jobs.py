@@ -128,20 +128,24 @@ class FeatureRefresh:
         batch_dir = os.path.join(self.events_dir, f"{BATCH}={batch_id}")
         tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_dir)
 
+        # Touched buckets come from the folder just written (re-reading the
+        # micro-batch would scan its source again); there are at most `buckets`.
+        written = spark.read.parquet(batch_dir)
+        touched = sorted(r[0] for r in written.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        bucket = F.col(BUCKET)
+        # A literal list on the partition column prunes the store's folders.
         stored = spark.read.option("basePath", self.events_dir).parquet(self.events_dir)
-        touched = tagged.select(BUCKET).distinct()
-        events = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(
-            *spec.EVENT_SCHEMA.fieldNames()
-        )
-        # The touched set has at most `buckets` rows, so its broadcast is bounded.
-        model = self.model.withColumn(BUCKET, stay_bucket(buckets=self.buckets)).join(
-            F.broadcast(touched), BUCKET, "left_semi"
+        events = stored.where(bucket.isin(touched)).select(*spec.EVENT_SCHEMA.fieldNames())
+        model = self.model.withColumn(BUCKET, stay_bucket(buckets=self.buckets)).where(
+            bucket.isin(touched)
         ).drop(BUCKET)
         features = H.features_from_events(events, model, self.options)
         fresh = features.withColumn(BUCKET, stay_bucket(buckets=self.buckets))
         # One marker row per touched bucket (null stay) makes every touched bucket
         # be rewritten, also when none of its stays passes the gate any more.
-        markers = touched.select(
+        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in spec.feature_schema().fields],
             BUCKET,
         )
