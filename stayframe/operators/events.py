@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stayframe import spec
 from stayframe.functions import values as V
+from stayframe.plans.joins import keep_keys
 
 LAB_COLUMNS = (spec.STAY, "labresultoffset", "labname", "labresult")
 NURSE_COLUMNS = (
@@ -142,5 +143,11 @@ def union_events(*logs: DataFrame) -> DataFrame:
 def restrict_to_cohort(
     events: DataFrame, cohort_keys: DataFrame, stay_col: str = spec.STAY
 ) -> DataFrame:
-    """Events of cohort stays only (a semi-join; Spark picks the strategy by size)."""
-    return events.join(cohort_keys.select(stay_col), stay_col, "left_semi")
+    """Events of cohort stays only; repeats and null offsets kept.
+
+    A semi-join that broadcasts the cohort's keys when they are checked small and
+    otherwise salts the join, so a stay with a huge share of events is not
+    handled by one task.
+    """
+    spread = [c for c in events.columns if c != stay_col]
+    return keep_keys(events, cohort_keys, stay_col, spread)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stayframe import spec
 from stayframe.functions import values as V
+from stayframe.plans.joins import keep_keys
 
 
 def impute_zero(hourly: DataFrame) -> DataFrame:
@@ -139,5 +140,6 @@ def rejected_stays(
 def prune_stays(
     table: DataFrame, accepted: DataFrame, stay_col: str = spec.STAY
 ) -> DataFrame:
-    """Rows of stays that produced an accepted series."""
-    return table.join(accepted.select(stay_col), stay_col, "left_semi")
+    """Rows of stays that produced an accepted series (a skew-safe semi-join)."""
+    spread = [c for c in table.columns if c != stay_col]
+    return keep_keys(table, accepted, stay_col, spread)

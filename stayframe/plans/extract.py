@@ -33,7 +33,6 @@ from stayframe.operators import cohort as C
 from stayframe.operators import events as E
 from stayframe.operators import quality as Q
 from stayframe.plans import hourly as H
-from stayframe.plans.sizing import broadcast_if_small
 from stayframe.plans.storage import materialize
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
@@ -100,15 +99,16 @@ def extract_hourly_dataset(
     S.write_table(features, out("features"), export_format)
     features = S.read_table_back(spark, out("features"), spec.feature_schema(), export_format)
 
-    accepted = features.select(spec.STAY).distinct()
-    accepted_keys, _ = broadcast_if_small(accepted)
+    # One row per accepted stay, stored once: the count and the three size
+    # checks of the pruning semi-joins then read a small table.
+    accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
     n_accepted = accepted.count()
 
-    S.write_per_stay(Q.prune_stays(model, accepted_keys), out("statics"),
+    S.write_per_stay(Q.prune_stays(model, accepted), out("statics"),
                      ["hospitaladmitoffset"], export_format)
-    S.write_per_stay(Q.prune_stays(lab, accepted_keys), out("lab"), [spec.OFFSET],
+    S.write_per_stay(Q.prune_stays(lab, accepted), out("lab"), [spec.OFFSET],
                      export_format)
-    S.write_per_stay(Q.prune_stays(nurse, accepted_keys), out("nurse"), [spec.OFFSET],
+    S.write_per_stay(Q.prune_stays(nurse, accepted), out("nurse"), [spec.OFFSET],
                      export_format)
     S.write_per_stay(features, out("series"), [spec.OFFSET], export_format)
     return ExtractResult(features, n_accepted, stays.count(), output_dir)

@@ -41,3 +41,43 @@ def test_events_are_reduced_before_the_stay_shuffle(spark, data_root):
                  and "itemoffset" not in line]
     assert pair and stay_only and min(stay_only) < min(pair)
     assert "partial_max" in lines[min(pair) + 1]
+
+
+def test_salted_semi_join_equals_plain(spark):
+    from pyspark.sql import functions as F
+
+    from stayframe.plans.joins import keep_keys
+
+    # Made-up events: stay 1 holds most rows, stay 9 is not a key, one offset is null.
+    rows = [(1, i % 50, "glucose", float(i)) for i in range(400)]
+    rows += [(2, 5, "pH", None), (9, 1, "FiO2", 21.0), (1, None, "pH", 7.0), (1, 3, "pH", 7.0)]
+    events = spark.createDataFrame(rows, "patientunitstayid long, itemoffset long, "
+                                         "itemname string, itemvalue double")
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "patientunitstayid long")
+    spread = ["itemoffset", "itemname", "itemvalue"]
+    salted = keep_keys(events, keys, "patientunitstayid", spread, broadcast_max_rows=0,
+                       salt_buckets=8)
+    plain = events.join(keys, "patientunitstayid", "left_semi")
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(
+        map(tuple, plain.collect()), key=repr)
+    assert salted.columns == events.columns
+    salts = events.where("patientunitstayid = 1").select(
+        F.pmod(F.xxhash64(*spread), F.lit(8)).alias("s")).distinct().count()
+    assert salts == 8
+
+
+def test_large_cohort_path_gives_the_same_wide_rows(spark, data_root):
+    from stayframe import spec
+    from stayframe.plans import hourly as H
+
+    source = os.path.join(data_root, "odd")
+    keys = jobs.build_cohort(spark, source).select(spec.STAY)
+    events = jobs.union_events(spark, source).where(f"{spec.OFFSET} IS NOT NULL")
+    small = H.cohort_wide_rows(events, keys)
+    large = H.cohort_wide_rows(events, keys, broadcast_max_rows=0)
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(
+        map(tuple, large.collect()), key=repr)
+    # The cohort joins the reduced wide rows (an inner join above the aggregation);
+    # it is not pushed below it as a semi-join on raw events.
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan and "Inner" in plan
