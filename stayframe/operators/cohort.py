@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayframe import spec
 from stayframe.functions import values as V
 from stayframe.plans.ordering import number_within_groups
-from stayframe.plans.sizing import broadcast_if_small
+from stayframe.plans.joins import lookup
 
 DX = "apacheadmissiondx"
 
@@ -108,14 +108,13 @@ def apply_dictionary(
 ) -> DataFrame:
     """Replace the diagnosis by its code (null when the label is not in the dictionary).
 
-    The dictionary has one row per distinct label; it is broadcast when its row
-    count is checked small, otherwise Spark shuffles both sides on the label.
+    The dictionary has one row per distinct label. It is broadcast when its row
+    count is checked small. Otherwise the join is salted by stay, because labels
+    are heavily skewed and one label may carry a large share of the stays.
     """
-    dictionary, _ = broadcast_if_small(dictionary)
     labelled = patients.withColumn("_label", diagnosis_label(label_col))
-    joined = labelled.join(
-        dictionary.withColumnRenamed("label", "_label"), "_label", "left"
-    )
+    table = dictionary.withColumnRenamed("label", "_label")
+    joined = lookup(labelled, table, "_label", [stay_col], "left")
     return joined.withColumn(label_col, F.col("code")).drop("_label", "code")
 
 

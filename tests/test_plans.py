@@ -81,3 +81,20 @@ def test_large_cohort_path_gives_the_same_wide_rows(spark, data_root):
     # it is not pushed below it as a semi-join on raw events.
     plan = large._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" not in plan and "Inner" in plan
+
+
+def test_salted_lookup_codes_like_the_broadcast(spark, data_root):
+    from stayframe.operators import cohort as C
+    from stayframe.plans import joins
+    from stayframe.sources import tables as R
+
+    patients = R.read_patient(spark, os.path.join(data_root, "odd"))
+    _, dictionary = C.build_cohort(patients)
+    small = C.apply_dictionary(patients, dictionary).select("patientunitstayid", "apacheadmissiondx")
+    large = joins.lookup(
+        patients.withColumn("_label", C.diagnosis_label()),
+        dictionary.withColumnRenamed("label", "_label"), "_label",
+        ["patientunitstayid"], "left", broadcast_max_rows=0, salt_buckets=4,
+    ).select("patientunitstayid", "code")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    assert large.count() == patients.count()
