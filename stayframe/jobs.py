@@ -47,6 +47,16 @@ def _model(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.select_model_columns(_cohort(spark, source_dir)[0])
 
 
+def _cohort_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stay keys of the cohort, without its codes.
+
+    Coding never removes a stay, so the keys are those of the eligible stays; jobs
+    that only restrict events to the cohort skip building the dictionary.
+    """
+    eligible = C.eligible_stays(_patients(spark, source_dir))
+    return materialize(eligible.select(spec.STAY), "cohort-keys")
+
+
 def _lab_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.lab_events(R.read_lab(spark, source_dir))
 
@@ -56,7 +66,7 @@ def _nurse_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohort_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    keys = _model(spark, source_dir).select(spec.STAY)
+    keys = _cohort_keys(spark, source_dir)
     return H.cohort_events(_lab_events(spark, source_dir), _nurse_events(spark, source_dir), keys)
 
 
@@ -119,7 +129,7 @@ def build_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_stay_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.cohort_stay_ids(_model(spark, source_dir))
+    return C.cohort_stay_ids(_cohort_keys(spark, source_dir))
 
 
 def encode_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -249,12 +259,12 @@ def union_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restrict_to_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     events = E.union_events(_lab_events(spark, source_dir), _nurse_events(spark, source_dir))
-    return E.restrict_to_cohort(events, _model(spark, source_dir))
+    return E.restrict_to_cohort(events, _cohort_keys(spark, source_dir))
 
 
 def sort_within_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort lab events numbered per stay by offset, null offsets last."""
-    lab = E.restrict_to_cohort(_lab_events(spark, source_dir), _model(spark, source_dir))
+    lab = E.restrict_to_cohort(_lab_events(spark, source_dir), _cohort_keys(spark, source_dir))
     return number_within_groups(
         lab, [spec.STAY], [F.col(spec.OFFSET).asc_nulls_last()], "position"
     ).select(*EVENT_COLUMNS, "position")
@@ -283,11 +293,10 @@ def order_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def events_to_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = _model(spark, source_dir)
     events = E.union_events(
         _nurse_events(spark, source_dir), _lab_events(spark, source_dir)
     ).where(F.col(spec.OFFSET).isNotNull())
-    return H.cohort_wide_rows(events, model.select(spec.STAY))
+    return H.cohort_wide_rows(events, _cohort_keys(spark, source_dir))
 
 
 def lead_glucose(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,26 +418,26 @@ def stays_partitioned_sink(
 
 
 def _events_per_stay(
-    spark: SparkSession, events: DataFrame, model: DataFrame, output_dir: str | None,
+    spark: SparkSession, events: DataFrame, keys: DataFrame, output_dir: str | None,
     name: str,
 ) -> DataFrame:
     path = os.path.join(_out(spark, output_dir, f"{name}-by-stay"), name)
-    S.write_per_stay(E.restrict_to_cohort(events, model), path, [spec.OFFSET])
+    S.write_per_stay(E.restrict_to_cohort(events, keys), path, [spec.OFFSET])
     return S.read_per_stay(spark, path, spec.EVENT_SCHEMA)
 
 
 def lab_partitioned_sink(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    model = _model(spark, source_dir)
-    return _events_per_stay(spark, _lab_events(spark, source_dir), model, output_dir, "lab")
+    keys = _cohort_keys(spark, source_dir)
+    return _events_per_stay(spark, _lab_events(spark, source_dir), keys, output_dir, "lab")
 
 
 def nurse_partitioned_sink(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    model = _model(spark, source_dir)
-    return _events_per_stay(spark, _nurse_events(spark, source_dir), model, output_dir, "nurse")
+    keys = _cohort_keys(spark, source_dir)
+    return _events_per_stay(spark, _nurse_events(spark, source_dir), keys, output_dir, "nurse")
 
 
 def partitioned_scan(
