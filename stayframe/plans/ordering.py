@@ -4,9 +4,10 @@ A plain ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends every row
 of a group to one task; a group holding a third of the data would then be sorted
 by a single core. Here the rows are range-partitioned on (group, order), so a
 large group is split over several contiguous partitions. Each partition numbers
-its own slice, and only the groups cut by a partition boundary need a start
-offset. There are fewer such cuts than partitions, so the correction table has a
-size bounded by the partition count and is safe to broadcast.
+its own slice; the numbered slices are stored, and only the groups cut by a
+partition boundary need a start offset. There are fewer such cuts than
+partitions, so the correction table has a size bounded by the partition count
+and is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayframe.plans.storage import materialize
+
 _PART = "_range_part"
 _LOCAL = "_local_pos"
 _COUNT = "_slice_rows"
@@ -35,12 +38,19 @@ def number_within_groups(
     single-partition sort.
     """
     keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else (
-        df.repartitionByRange(*keys)
-    )
+    # An explicit count (default: the session's shuffle partitions) is never
+    # coalesced by adaptive execution, so every branch that reads the partition
+    # id sees the same partitions.
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys)
     tagged = ranged.withColumn(_PART, F.spark_partition_id())
     slice_window = Window.partitionBy(_PART, *group_cols).orderBy(*order)
-    local = tagged.withColumn(_LOCAL, F.row_number().over(slice_window))
+    # The slice numbers are stored once: the counts below and the final join must
+    # see the same partition of every row, and two separate evaluations of a
+    # range exchange sample their own bounds and may cut the groups differently.
+    local = materialize(
+        tagged.withColumn(_LOCAL, F.row_number().over(slice_window)), "numbered-slices"
+    )
 
     slices = local.groupBy(_PART, *group_cols).agg(F.count(F.lit(1)).alias(_COUNT))
     if group_cols:
