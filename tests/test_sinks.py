@@ -33,8 +33,7 @@ def test_per_stay_round_trip(spark, scratch_dir, fmt):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(
         map(tuple, events.collect()), key=repr)
     assert sorted(e for e in os.listdir(path) if not e.startswith(".")) == [
-        "README.txt", "_SUCCESS", "notes",
-                                        f"{spec.STAY}=1", f"{spec.STAY}=2"]
+        "README.txt", "_SUCCESS", "notes", f"{spec.STAY}=1", f"{spec.STAY}=2"]
 
 
 def test_per_stay_files_are_sorted_nulls_last(spark, scratch_dir):
