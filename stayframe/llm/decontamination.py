@@ -109,19 +109,25 @@ def find_contamination(
     around = F.lit(window - 1)
 
     def matches(some: DataFrame) -> DataFrame:
+        """Ranges that match as many words as a window has, and the row of each text's end."""
         fits = F.col("next").isNull() | (F.col("next") == F.get("words", F.col("at") + 1))
-        before = F.reverse(F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, F.least("at", around)))
-        behind = F.slice("words", F.col("at") + 2, around)
-        return rows.join(some, "word").where(fits).select(
-            "id", "item", "need",
-            F.when(F.col("item").isNull(), F.col("at")).otherwise(
-                F.col("at") - _equal_words(F.col("before"), before)).alias("first"),
-            F.when(F.col("item").isNull(), F.col("at")).otherwise(
-                F.col("at") + 1 + _equal_words(F.col("behind"), behind)).alias("end"))
+        near = rows.join(some, "word").where(fits).select(
+            "id", "item", "at", "need", "before", "behind",
+            F.reverse(F.slice("words", F.greatest(F.col("at") - around, F.lit(0)) + 1, F.least("at", around))).alias("left"),
+            F.slice("words", F.col("at") + 2, around).alias("right"))
+        first = F.col("at") - _equal_words(F.col("before"), F.col("left"))
+        end = F.col("at") + 1 + _equal_words(F.col("behind"), F.col("right"))
+        match = F.when(F.col("item").isNull(), F.struct(F.col("at").alias("first"), F.col("at").alias("end"))).otherwise(
+            F.struct(first.alias("first"), end.alias("end")))
+        # As a condition, the comparison would become part of the join, which then
+        # couldn't be compiled and would copy the whole text for every word of it.
+        long = F.filter(F.array(match), lambda m: F.col("item").isNull() | (m["end"] - m["first"] >= F.col("need")))
+        return near.select("id", "item", F.explode_outer(long).alias("match")).where("match is not null").select(
+            "id", "item", "match.first", "match.end")
 
     found = matches(F.broadcast(end)).union(_in_blocks(places, matches)) if places.count() > BLOCK_ROWS else matches(
         F.broadcast(places.union(end)))
-    hits = found.where("item is null or end - first >= need").select("id", "item", "first", "end").distinct()
+    hits = found.distinct()
     covered = F.max("end").over(
         Window.partitionBy("id").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.greatest(F.col("end") - F.greatest("first", F.coalesce(covered, F.lit(0))), F.lit(0))
