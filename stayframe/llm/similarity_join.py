@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stayframe.llm.components import connected_components
 from stayframe.llm.groups import whole_groups
+from stayframe.llm.members import keep_members
 from stayframe.llm.words import ALPHANUMERIC, chunks, find_words, mix, span_hashes
 from stayframe.plans.storage import materialize
 
@@ -206,7 +207,7 @@ def similar_documents(
     # Groups of more than one block are compared block by block: a document of block i
     # goes to the tiles (i, k) and (k, i) of all blocks k.
     blocks = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = texts.join(
+    members = keep_members(texts, led, "id").join(
         led.groupBy("id", "copies").agg(F.collect_list("leader").alias("leaders")), "id",
     ).mapInArrow(_members(size), "id long, copies long, leaders array<long>, sequences binary")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
