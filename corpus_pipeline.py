@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stayframe.llm import bpe
 from stayframe.llm.decontamination import find_contamination
 from stayframe.llm.line_dedup import drop_boilerplate_lines
+from stayframe.llm.members import drop_members
 from stayframe.llm.queries import GOOD, contaminated, quality_scores, table
 from stayframe.llm.similarity_join import similar_documents
 from stayframe.plans.storage import materialize
@@ -30,14 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of similar documents, keep the one with the smallest id."""
-    first = similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    others = materialize(similar_documents(docs).where("doc_id != class_id").select("doc_id"), "similar")
+    return drop_members(docs, others, "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that consist of benchmark passages to a notable part."""
     found = find_contamination(docs, table(spark, sf_dir, "benchmark")).where(contaminated())
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return drop_members(docs, materialize(found.select("doc_id"), "contaminated"), "doc_id")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
