@@ -95,7 +95,7 @@ def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def csv_scan(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Stay source bound by name to its declared types, missing tokens as null."""
-    return R.read_patient(spark, source_dir, fmt)
+    return R.read_table(spark, source_dir, "patient", fmt, null_tokens=True)
 
 
 def select_stay_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,9 +123,15 @@ def single_stay_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return eligible.select(spec.STAY, spec.PERSON)
 
 
-def build_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 11 model columns of the cohort."""
-    return _model(spark, source_dir)
+def build_cohort(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The 11 model columns of the cohort; its 13-column table is written to ``stays``
+    in ``output_dir`` if that is given."""
+    stays, _ = _cohort(spark, source_dir)
+    if output_dir:
+        S.write_table(stays, os.path.join(output_dir, "stays"))
+    return C.select_model_columns(stays)
 
 
 def cohort_stay_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,8 +396,9 @@ def accepted_stay_count(spark: SparkSession, source_dir: str) -> DataFrame:
 def prune_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _model(spark, source_dir)
     hourly = H.hourly_rows(_lab_events(spark, source_dir), _nurse_events(spark, source_dir), model)
-    accepted = Q.filter_series_length(hourly)
-    return Q.prune_stays(model, accepted)
+    # Stored, as both the size check and the join read it.
+    accepted = Q.filter_series_length(hourly).select(spec.STAY).distinct()
+    return Q.prune_stays(model, materialize(accepted, "accepted-stays"))
 
 
 def rejected_stays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,6 +407,32 @@ def rejected_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.rejected_stays(model, hourly)
 
 
+def rejected_stays_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funnel from all stays to accepted series: stays per reason and length band.
+
+    Each stay has the first reason that holds. Bands are five hourly rows wide.
+    """
+    patients = C.normalize_age(_patients(spark, source_dir))
+    adult = F.coalesce(F.col("age").between(spec.MIN_AGE, spec.MAX_AGE), F.lit(False))
+    model = _model(spark, source_dir)
+    hourly = H.hourly_rows(_lab_events(spark, source_dir), _nurse_events(spark, source_dir), model)
+    bins = F.coalesce("n_bins", F.lit(0)).cast("long")
+    reason = (
+        F.when(~adult, "age_out_of_range")
+        .when(F.col(spec.PERSON).isNull(), "no_person")
+        .when(F.col("n_stays") > 1, "several_stays")
+        .when(bins == 0, "no_events")
+        .when(bins < spec.MIN_BINS, "too_few_bins")
+        .when(bins > spec.MAX_BINS, "too_many_bins")
+        .otherwise("accepted"))
+    return (
+        patients.join(C.stays_per_person(patients.where(adult)), spec.PERSON, "left")
+        .join(Q.series_lengths(hourly), spec.STAY, "left")
+        .select(reason.alias("reason"), bins.alias("bins"))
+        .groupBy("reason", (F.floor(F.col("bins") / 5) * 5).cast("long").alias("length_band"))
+        .agg(F.count("*").alias("stays"), F.sum("bins").alias("bins")))
+
+
 # ---- sinks and read-back ---------------------------------------------------
 
 def stays_sink(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

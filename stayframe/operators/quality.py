@@ -70,7 +70,7 @@ def impute(hourly: DataFrame, strategy: str = "zero", **kwargs) -> DataFrame:
     included, raise ``ValueError`` while the plan is built, before any job runs.
     """
     if strategy not in spec.IMPUTE_STRATEGIES:
-        raise ValueError(f"impute strategy is invalid: {strategy!r}")
+        raise ValueError(f"unknown way to fill gaps: {strategy!r}; choose one of {sorted(spec.IMPUTE_STRATEGIES)}")
     normal = kwargs.get("normal", spec.NORMAL_VALUES)
     if strategy == "zero":
         return impute_zero(hourly)

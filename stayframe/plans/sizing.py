@@ -10,8 +10,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def at_most_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has no more than ``limit`` rows; reads at most limit + 1."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has no more than ``limit`` rows; each task only sends its count."""
+    return df.count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:

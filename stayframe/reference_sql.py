@@ -46,7 +46,7 @@ MODEL_COLS = ", ".join(spec.MODEL_COLUMNS)
 
 COHORT_CTES = f"""
 P AS (
-  SELECT patientunitstayid, {_tok('uniquepid')} AS uniquepid, {_tok('gender')} AS gender,
+  SELECT patientunitstayid, uniquepid, {_tok('gender')} AS gender,
     {_tok('age')} AS age, {_tok('ethnicity')} AS ethnicity,
     {_tok('apacheadmissiondx')} AS apacheadmissiondx,
     CAST(hospitaldischargeyear AS INT) AS hospitaldischargeyear,

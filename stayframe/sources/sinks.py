@@ -76,9 +76,12 @@ def read_per_stay(
 
     The stay key comes from the folder name; folders whose name is not a number
     are ignored. With ``allow_missing`` folders may differ in columns: they are
-    matched by name and a column absent from a folder reads as null there.
+    matched by name and a column absent from a folder reads as null there. Without
+    any stay folder the result is empty.
     """
     pattern = os.path.join(path, f"{stay_col}=*")
+    if not path_matches(spark, pattern):
+        return spark.createDataFrame([], schema)
     reader = spark.read.option("basePath", path)
     if fmt == "csv":
         raw = reader.option("header", True).option("escape", '"').option(
@@ -101,6 +104,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(conf).exists(hadoop_path)
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything on the file system Spark writes to matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(hadoop_path.getFileSystem(conf).globStatus(hadoop_path))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely: Spark marks it at the end."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a plain file rather than a folder."""
     jvm = spark.sparkContext._jvm

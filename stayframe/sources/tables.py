@@ -43,13 +43,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
 def bind(
     df: DataFrame, schema: T.StructType, null_tokens: bool = False,
-    extra: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (), exact: tuple[str, ...] = (),
 ) -> DataFrame:
     """Select the schema's columns by name and cast them to the declared types.
 
     With ``null_tokens`` empty strings and the missing-value tokens become null in
     string columns (and before casting text to numbers). Numeric columns that are
-    already typed pass unchanged. ``extra`` columns are carried through as they are.
+    already typed pass unchanged. Text columns in ``exact`` keep such tokens, as for keys
+    that are compared as exact text. ``extra`` columns are carried through as they are.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
@@ -61,7 +62,7 @@ def bind(
         name = present[field.name.lower()]
         c = F.col(f"`{name}`")
         text = source_types[name] == "string"
-        if text and (null_tokens or not isinstance(field.dataType, T.StringType)):
+        if text and field.name not in exact and (null_tokens or not isinstance(field.dataType, T.StringType)):
             c = null_if_missing(c)
         if isinstance(field.dataType, T.StringType):
             c = c.cast("string")
@@ -75,16 +76,17 @@ def bind(
 
 def read_table(
     spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
-    null_tokens: bool = False,
+    null_tokens: bool = False, exact: tuple[str, ...] = (),
 ) -> DataFrame:
     """One of patient, lab or nursecharting with its declared columns."""
     raw = read_raw(spark, table_path(source_dir, name, fmt), fmt)
-    return bind(raw, TABLE_SCHEMAS[name], null_tokens=null_tokens)
+    return bind(raw, TABLE_SCHEMAS[name], null_tokens=null_tokens, exact=exact)
 
 
 def read_patient(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Stay source with missing-value tokens read as null in its text columns."""
-    return read_table(spark, source_dir, "patient", fmt, null_tokens=True)
+    """Stay source with missing-value tokens read as null in its text columns, but for
+    the person key, whose exact text tells people apart."""
+    return read_table(spark, source_dir, "patient", fmt, null_tokens=True, exact=(spec.PERSON,))
 
 
 def read_lab(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:

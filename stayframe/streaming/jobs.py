@@ -13,6 +13,10 @@ features of the stay buckets the batch touched, from the whole store, and
 replaces those buckets in the feature store through dynamic partition
 overwrite. A replayed batch rewrites the same folders, so recovery is
 idempotent. Late rows simply land in a later batch and refresh their bucket.
+
+The stay source is read whole at each start. Buckets of stays whose statics differ
+from those last applied are recomputed after the stream has caught up; only then are
+the new statics stored as applied, so a stop in between repeats the comparison.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stayframe import spec
 from stayframe.operators import cohort as C
@@ -130,13 +135,18 @@ class FeatureRefresh:
 
         # Touched buckets come from the folder just written (re-reading the
         # micro-batch would scan its source again); there are at most `buckets`.
-        written = spark.read.parquet(batch_dir)
-        touched = sorted(r[0] for r in written.select(BUCKET).distinct().collect())
-        if not touched:
+        # The schema is declared, as a batch without selected items leaves no file.
+        written = spark.read.schema(tagged.schema).parquet(batch_dir)
+        self.rebuild(spark, sorted(r[0] for r in written.select(BUCKET).distinct().collect()))
+
+    def rebuild(self, spark: SparkSession, touched: list[int]) -> None:
+        """Recompute the features of some buckets from the whole event store."""
+        if not touched or not S.path_exists(spark, self.events_dir):
             return
         bucket = F.col(BUCKET)
         # A literal list on the partition column prunes the store's folders.
-        stored = spark.read.option("basePath", self.events_dir).parquet(self.events_dir)
+        schema = T.StructType([*spec.EVENT_SCHEMA.fields, T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
+        stored = spark.read.schema(schema).option("basePath", self.events_dir).parquet(self.events_dir)
         events = stored.where(bucket.isin(touched)).select(*spec.EVENT_SCHEMA.fieldNames())
         model = self.model.withColumn(BUCKET, stay_bucket(buckets=self.buckets)).where(
             bucket.isin(touched)
@@ -163,6 +173,15 @@ def read_feature_store(spark: SparkSession, root: str) -> DataFrame:
     return R.bind(stored, spec.feature_schema())
 
 
+def _check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Store the bucket count of a new feature store; refuse another one later."""
+    if not S.is_written(spark, path):
+        S.write_table(spark.createDataFrame([(buckets,)], "buckets int"), path)
+    stored = spark.read.schema("buckets int").parquet(path).first()[0]
+    if stored != buckets:
+        raise ValueError(f"this feature store has {stored} buckets, not {buckets}")
+
+
 def run_feature_stream(
     spark: SparkSession,
     patient_path: str,
@@ -174,11 +193,12 @@ def run_feature_stream(
     options: spec.SeriesOptions = spec.SeriesOptions(),
 ) -> DataFrame:
     """Process every lab and charting file that has arrived and refresh the features."""
-    stays_dir = os.path.join(root, "stays")
-    if not S.path_exists(spark, stays_dir):
-        patients = R.bind(R.read_raw(spark, patient_path), spec.PATIENT_SCHEMA, null_tokens=True)
-        S.write_table(C.build_cohort(patients, materialize=materialize)[0], stays_dir)
-    model = C.select_model_columns(S.read_table_back(spark, stays_dir, STAY_TABLE_SCHEMA))
+    _check_buckets(spark, os.path.join(root, "settings"), buckets)
+    patients = R.bind(
+        R.read_raw(spark, patient_path), spec.PATIENT_SCHEMA, null_tokens=True, exact=(spec.PERSON,))
+    stays = C.build_cohort(patients, materialize=materialize)[0]
+    model = C.select_model_columns(stays)
+    refresh = FeatureRefresh(root, model, buckets, options)
 
     lab = E.lab_events(R.bind(_source(spark, lab_path, max_files_per_trigger), spec.LAB_SCHEMA))
     nurse = E.nurse_events(
@@ -186,12 +206,19 @@ def run_feature_stream(
     )
     query = (
         E.union_events(lab, nurse).writeStream
-        .foreachBatch(FeatureRefresh(root, model, buckets, options))
+        .foreachBatch(refresh)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    stays_dir = os.path.join(root, "stays")
+    if S.is_written(spark, stays_dir):
+        applied = C.select_model_columns(S.read_table_back(spark, stays_dir, STAY_TABLE_SCHEMA))
+        changed = model.exceptAll(applied).union(applied.exceptAll(model))
+        rows = changed.select(stay_bucket(buckets=buckets).alias(BUCKET)).distinct().collect()
+        refresh.rebuild(spark, sorted(r[0] for r in rows))
+    S.write_table(stays, stays_dir)
     if not S.path_exists(spark, os.path.join(root, "feature_store")):
         return spark.createDataFrame([], spec.feature_schema())
     return read_feature_store(spark, root)
