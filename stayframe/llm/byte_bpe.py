@@ -5,9 +5,10 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
-import numpy as np
 import regex
 
 # The split pattern of the ByteLevel pre-tokenizer. A piece depends only on the text
@@ -26,7 +27,7 @@ _BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 # Longer pieces are merged with a heap, as scanning all pairs for each merge would
 # take quadratic time.
 _LONG = 200
-_NONE = 1 << 62
+_NONE = 1 << 30
 
 
 def _byte_characters() -> dict[str, int]:
@@ -69,11 +70,11 @@ class ByteBpe:
         self._byte_ids = [0] * 256
         for character, byte in byte_of.items():
             self._byte_ids[byte] = ids[character]
-        # (left id << 32 | right id) -> rank << 32 | merged id
-        self._merges = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self._merges[ids[left] << 32 | ids[right]] = rank << 32 | ids[left + right]
+        # Pairs of ids are looked up as one number: left * _wide + right.
+        self._wide = max(ids.values()) + 1
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._ranks = {ids[left] * self._wide + ids[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self._merged = [ids[left + right] for left, right in pairs]
 
     def split(self, text: str) -> Iterator[tuple[list[str], bytes]]:
         """Pieces up to each added token, and that token's id (empty after the last)."""
@@ -91,38 +92,37 @@ class ByteBpe:
         if len(ids) > _LONG:
             ids = self._merge_long(ids)
         elif len(ids) > 1:
-            find = self._merges.get
-            ranks = [find(a << 32 | b, _NONE) for a, b in zip(ids, ids[1:])]
-            while ranks:
-                best = min(ranks)
-                if best == _NONE:
-                    break
+            find, wide, merged = self._ranks.get, self._wide, self._merged
+            ranks = [find(a * wide + b, _NONE) for a, b in pairwise(ids)]
+            while (best := min(ranks)) != _NONE:
                 at = ranks.index(best)
-                merged = ids[at] = best & 0xFFFFFFFF
+                new = ids[at] = merged[best]
                 del ids[at + 1], ranks[at]
+                if not ranks:
+                    break
                 if at:
-                    ranks[at - 1] = find(ids[at - 1] << 32 | merged, _NONE)
+                    ranks[at - 1] = find(ids[at - 1] * wide + new, _NONE)
                 if at < len(ranks):
-                    ranks[at] = find(merged << 32 | ids[at + 1], _NONE)
-        return np.array(ids, "<u4").tobytes() if len(ids) > 4 else b"".join([i.to_bytes(4, "little") for i in ids])
+                    ranks[at] = find(new * wide + ids[at + 1], _NONE)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         n = len(ids)
         before, behind = list(range(-1, n - 1)), list(range(1, n + 1))
-        find = self._merges.get
-        heap = [(m, i, ids[i], ids[i + 1]) for i in range(n - 1) if (m := find(ids[i] << 32 | ids[i + 1])) is not None]
+        find, wide = self._ranks.get, self._wide
+        heap = [(m, i, ids[i], ids[i + 1]) for i in range(n - 1) if (m := find(ids[i] * wide + ids[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
             best, at, left, right = heapq.heappop(heap)
             then = behind[at]
             if ids[at] != left or then >= n or ids[then] != right:
                 continue
-            ids[at], ids[then] = best & 0xFFFFFFFF, -1
+            ids[at], ids[then] = self._merged[best], -1
             behind[at] = behind[then]
             if behind[at] < n:
                 before[behind[at]] = at
             for i in (before[at], at):
-                if i >= 0 and behind[i] < n and (m := find(ids[i] << 32 | ids[behind[i]])) is not None:
+                if i >= 0 and behind[i] < n and (m := find(ids[i] * wide + ids[behind[i]])) is not None:
                     heapq.heappush(heap, (m, i, ids[i], ids[behind[i]]))
         return [i for i in ids if i >= 0]
 

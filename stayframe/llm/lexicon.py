@@ -68,7 +68,8 @@ def compile_lexicon(ids_of: Mapping[str, bytes]) -> bytes:
             table[slot] = key, target << 1 | states[target][0], skipped
             skipped += below[target]
     ends = np.cumsum([0] + [len(ids) // 4 for _, ids in ordered], dtype=np.uint32)
-    head = np.array([root, size, len(ends)], np.uint32)
+    longest = max((len(w) for w, _ in ordered), default=0)
+    head = np.array([root, size, len(ends), longest], np.uint32)
     return head.tobytes() + table.tobytes() + ends.tobytes() + b"".join(ids for _, ids in ordered)
 
 
@@ -81,13 +82,15 @@ class Lexicon:
             file.flush()
             self._bytes = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         numbers = memoryview(self._bytes).cast("I")
-        self._root, self._size, n = numbers[:3]
-        self._table = numbers[3:3 + 3 * self._size]
-        self._ends = numbers[3 + 3 * self._size:3 + 3 * self._size + n]
-        self._ids_at = 4 * (3 + 3 * self._size + n)
+        self._root, self._size, n, self._longest = numbers[:4]
+        self._table = numbers[4:4 + 3 * self._size]
+        self._ends = numbers[4 + 3 * self._size:4 + 3 * self._size + n]
+        self._ids_at = 4 * (4 + 3 * self._size + n)
 
     def get(self, word: str) -> bytes | None:
         """The word's ids, four bytes each, or None if it isn't in the lexicon."""
+        if len(word) > self._longest:
+            return None
         table, size = self._table, self._size
         state, number, is_word = self._root, 0, 0
         for byte in word.encode():
