@@ -43,6 +43,11 @@ def _cohort(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
     return C.build_cohort(_patients(spark, source_dir), materialize=materialize)
 
 
+def _cohort_in_file_order(spark: SparkSession, source_dir: str, fmt: str) -> DataFrame:
+    patients = R.read_patient_in_file_order(spark, source_dir, fmt)
+    return C.build_cohort(patients, order=("_file_path", "_row_index"), materialize=materialize)[0]
+
+
 def _model(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.select_model_columns(_cohort(spark, source_dir)[0])
 
@@ -154,13 +159,19 @@ def apply_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_diagnosis_file_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diagnosis codes by first appearance in the source files' row order."""
-    raw = R.read_with_file_order(spark, R.table_path(source_dir, "patient"))
-    ordered = R.bind(raw, spec.PATIENT_SCHEMA, null_tokens=True,
-                     extra=("_file_path", "_row_index"))
-    stays, _ = C.build_cohort(
-        ordered, order=("_file_path", "_row_index"), materialize=materialize
-    )
-    return stays.select(spec.STAY, "apacheadmissiondx")
+    return _cohort_in_file_order(spark, source_dir, "parquet").select(spec.STAY, "apacheadmissiondx")
+
+
+def build_cohort_csv(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The cohort of ``patient.csv``, with diagnosis codes by first appearance in the file.
+
+    Writes the 13-column table as CSV and returns its 11 model columns.
+    """
+    path = os.path.join(_out(spark, output_dir, "cohort-csv"), "stays")
+    S.write_table(_cohort_in_file_order(spark, source_dir, "csv"), path, "csv")
+    return C.select_model_columns(S.read_table_back(spark, path, X.STAY_TABLE_SCHEMA, "csv"))
 
 
 def _encoded(spark: SparkSession, source_dir: str, column: str, fn) -> DataFrame:
@@ -388,6 +399,18 @@ def hourly_features_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     return hourly_features(spark, source_dir, strategy="forward")
 
 
+def hourly_features_extended(
+    spark: SparkSession, source_dir: str,
+    extra_labs: tuple[str, ...] = ("creatinine", "lactate", "paO2", "platelets x 1000"),
+    extra_labels: tuple[str, ...] = ("CVP",),
+) -> DataFrame:
+    """Hourly feature rows with further lab tests and charted items as variables."""
+    options = spec.SeriesOptions(extra_labs=extra_labs, extra_labels=extra_labels)
+    lab = E.lab_events(R.read_lab(spark, source_dir), spec.LAB_ITEMS + extra_labs)
+    nurse = E.nurse_events(R.read_nurse(spark, source_dir), spec.NURSE_LABELS + extra_labels)
+    return H.hourly_features(lab, nurse, _model(spark, source_dir), options)
+
+
 def accepted_stay_count(spark: SparkSession, source_dir: str) -> DataFrame:
     features = hourly_features(spark, source_dir)
     return features.agg(F.count_distinct(spec.STAY).cast("long").alias("accepted_stays"))
@@ -520,3 +543,12 @@ def extract_hourly_dataset(
     """Whole run; returns the combined feature table as written."""
     result = X.extract_hourly_dataset(spark, source_dir, _out(spark, output_dir, "extract"))
     return result.features
+
+
+def hourly_features_csv(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hourly feature rows from CSV extracts; writes them and the cohort table as CSV."""
+    result = X.extract_hourly_dataset(
+        spark, source_dir, _out(spark, output_dir, "extract-csv"), "csv", "csv", per_stay=False)
+    return result.features

@@ -117,17 +117,19 @@ def drop_item_label(events: DataFrame, label_col: str = spec.LABEL) -> DataFrame
     return events.drop(label_col)
 
 
-def nurse_events_labelled(nurse: DataFrame) -> DataFrame:
+def nurse_events_labelled(
+    nurse: DataFrame, labels: Sequence[str] = spec.NURSE_LABELS
+) -> DataFrame:
     """Selected, parsed, converted and renamed charting rows, label still present."""
-    selected = filter_nurse_items(select_nurse_columns(nurse))
+    selected = filter_nurse_items(select_nurse_columns(nurse), labels)
     events = clean_numeric_values(rename_nurse_columns(selected))
     # Units are converted while the Fahrenheit name is still there, then renamed.
     return unify_nurse_names(convert_temperature(events))
 
 
-def nurse_events(nurse: DataFrame) -> DataFrame:
+def nurse_events(nurse: DataFrame, labels: Sequence[str] = spec.NURSE_LABELS) -> DataFrame:
     """Selected charting rows in the event schema."""
-    return drop_item_label(nurse_events_labelled(nurse)).select(
+    return drop_item_label(nurse_events_labelled(nurse, labels)).select(
         *spec.EVENT_SCHEMA.fieldNames()
     )
 

@@ -82,8 +82,12 @@ def extract_hourly_dataset(
     source_format: str = "parquet",
     export_format: str = "parquet",
     options: spec.SeriesOptions = spec.SeriesOptions(),
+    per_stay: bool = True,
 ) -> ExtractResult:
-    """Run cohort, cleaning and series stages over whole tables and write all outputs."""
+    """Run cohort, cleaning and series stages over whole tables and write all outputs.
+
+    Without ``per_stay`` only the cohort and the feature table are written.
+    """
     def out(name: str) -> str:
         return os.path.join(output_dir, name)
 
@@ -93,16 +97,19 @@ def extract_hourly_dataset(
     stays = S.read_table_back(spark, out("stays"), STAY_TABLE_SCHEMA, export_format)
     model = C.select_model_columns(stays)
 
-    lab = E.lab_events(R.read_lab(spark, source_dir, source_format))
-    nurse = E.nurse_events(R.read_nurse(spark, source_dir, source_format))
+    lab = E.lab_events(R.read_lab(spark, source_dir, source_format), spec.LAB_ITEMS + options.extra_labs)
+    nurse = E.nurse_events(R.read_nurse(spark, source_dir, source_format), spec.NURSE_LABELS + options.extra_labels)
     features = H.hourly_features(lab, nurse, model, options)
     S.write_table(features, out("features"), export_format)
-    features = S.read_table_back(spark, out("features"), spec.feature_schema(), export_format)
+    features = S.read_table_back(
+        spark, out("features"), spec.feature_schema(options.variable_columns), export_format)
 
     # One row per accepted stay, stored once: the count and the three size
     # checks of the pruning semi-joins then read a small table.
     accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
-    n_accepted = accepted.count()
+    result = ExtractResult(features, accepted.count(), stays.count(), output_dir)
+    if not per_stay:
+        return result
 
     S.write_per_stay(Q.prune_stays(model, accepted), out("statics"),
                      ["hospitaladmitoffset"], export_format)
@@ -111,4 +118,4 @@ def extract_hourly_dataset(
     S.write_per_stay(Q.prune_stays(nurse, accepted), out("nurse"), [spec.OFFSET],
                      export_format)
     S.write_per_stay(features, out("series"), [spec.OFFSET], export_format)
-    return ExtractResult(features, n_accepted, stays.count(), output_dir)
+    return result

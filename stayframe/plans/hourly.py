@@ -49,7 +49,7 @@ def attach_statics(
 ) -> DataFrame:
     """Repeat each stay's statics on its hourly rows (stays without rows vanish)."""
     joined = binned.join(model.select(*spec.MODEL_COLUMNS), stay_col, "inner")
-    return joined.select(*spec.FEATURE_COLUMNS)
+    return joined.select(*binned.columns, *spec.STATIC_COLUMNS)
 
 
 def binned_from_events(
@@ -58,8 +58,9 @@ def binned_from_events(
 ) -> DataFrame:
     """Hourly rows of cohort stays from one cleaned event log, before statics."""
     events = events.where(F.col(spec.OFFSET).isNotNull())
-    wide = cohort_wide_rows(events, model.select(spec.STAY))
-    return TS.bin_timeseries(wide, options.bin_width, lead=options.lead_columns,
+    wide = cohort_wide_rows(events, model.select(spec.STAY), options.variables)
+    return TS.bin_timeseries(wide, options.bin_width, options.variable_columns,
+                             lead=options.lead_columns,
                              segmented_lead=options.segmented_lead)
 
 
@@ -95,8 +96,8 @@ def finish_features(
     gated = Q.gate_series_length(hourly, options.min_bins, options.max_bins)
     # The gate only counts rows, so running it before imputation changes no value
     # and leaves the fill windows at most max_bins rows per stay.
-    filled = Q.impute(gated, options.strategy)
-    return Q.clip_ranges(filled).select(*spec.FEATURE_COLUMNS)
+    filled = Q.impute(gated, options.strategy, columns=options.variable_columns)
+    return Q.clip_ranges(filled).select(*hourly.columns)
 
 
 def hourly_features(

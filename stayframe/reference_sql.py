@@ -271,6 +271,47 @@ HOURLY_VITALS = f"""{_with(EVENT_CTES)}, WN AS ({_wide_select(
 KN AS (SELECT *, itemoffset // {spec.BIN_WIDTH} AS bin FROM WN WHERE {_ANY_NURSE} IS NOT NULL)
 SELECT * FROM {_binned('KN', spec.NURSE_VARIABLE_COLUMNS)}"""
 
+# Resolved values of the first day, clamped to the range of their variable.
+FIRST_DAY_SUMMARY = f"""{_ALL}, R AS (
+  SELECT patientunitstayid, itemoffset, itemname,
+    CASE WHEN bool_or(itemvalue IS NULL) THEN NULL ELSE max(itemvalue) END AS itemvalue
+  FROM E WHERE itemoffset BETWEEN 0 AND 1439 GROUP BY patientunitstayid, itemoffset, itemname),
+B(variable, low, high) AS (VALUES {", ".join(
+    f"({_q(n)}, CAST({spec.BOUNDS[c][0]} AS DOUBLE), CAST({spec.BOUNDS[c][1]} AS DOUBLE))" for n, c in VARS)}),
+D AS (
+  SELECT patientunitstayid, itemoffset, variable, least(greatest(itemvalue, low), high) AS v
+  FROM R JOIN B ON itemname = variable WHERE itemvalue IS NOT NULL)
+SELECT c.patientunitstayid, b.variable, count(v) AS n_values, min(v) AS minimum, max(v) AS maximum,
+  avg(v) AS mean, arg_max(v, itemoffset) AS last_value
+FROM COHORT c CROSS JOIN B b
+LEFT JOIN D ON D.patientunitstayid = c.patientunitstayid AND D.variable = b.variable
+GROUP BY c.patientunitstayid, b.variable"""
+STAY_EVENT_PROFILE = f"""{_with(EVENT_CTES)}, X AS (
+  SELECT patientunitstayid, 'lab' AS source, labid AS id, labresultoffset AS minute,
+    CASE WHEN labname = 'bedside glucose' THEN 'glucose' ELSE labname END AS variable,
+    {_num('labresult')} IS NULL AS lost
+  FROM lab WHERE labname IN ({_in(spec.LAB_ITEMS)})
+  UNION ALL
+  SELECT patientunitstayid, 'nurse', nursingchartid, nursingchartoffset,
+    CASE WHEN nursingchartcelltypevallabel = 'Arterial Line MAP (mmHg)' THEN 'MAP (mmHg)' ELSE {_RENAMED} END,
+    v IS NULL
+  FROM NCS)
+SELECT patientunitstayid, variable, count(*) AS raw_events, count(*) - count(DISTINCT (source, id)) AS repeats,
+  count(*) FILTER (lost) AS unparsable, count(*) FILTER (minute IS NULL) AS no_offset,
+  count(DISTINCT minute) AS resolved_minutes, count(DISTINCT minute) FILTER (lost) AS lost_minutes
+FROM X WHERE variable IN ({_in(spec.VARIABLES)}) GROUP BY patientunitstayid, variable"""
+FEATURE_QUALITY_REPORT = f"{_ALL}, N AS {_normal('GATED')}, L AS {_clip('N')}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS feature, (SELECT count(*) FROM GATED) AS n_rows,
+  (SELECT count(*) FROM GATED WHERE {c} IS NULL) AS filled, (SELECT count(*) FROM N WHERE {c} < {low}) AS raised,
+  (SELECT count(*) FROM N WHERE {c} > {high}) AS lowered, min({c}) AS minimum, avg({c}) AS mean, max({c}) AS maximum
+FROM L""" for c, (low, high) in spec.BOUNDS.items())
+COHORT_CHARACTERISTICS = f"""{_ALL}SELECT
+  patientunitstayid IN (SELECT patientunitstayid FROM GATED) AS accepted, hospitaldischargestatus,
+  count(*) AS stays, count(*) FILTER (gender = 1) AS female, count(*) FILTER (unitdischargestatus = 1) AS unit_deaths,
+  CAST(median(age) AS DOUBLE) AS median_age, median(admissionheight) AS median_height,
+  median(admissionweight) AS median_weight, CAST(median(unitdischargeoffset) AS DOUBLE) AS median_stay_minutes
+FROM COHORT GROUP BY 1, 2"""
+
 _COHORT = _with(COHORT_CTES)
 CSV_SCAN = f"{_COHORT}SELECT * FROM P"
 SELECT_STAY_COLUMNS = f"SELECT {STAY_COLS} FROM patient"
@@ -398,6 +439,10 @@ def reference_sql() -> dict[str, str]:
         "accepted_stay_count": ACCEPTED_STAY_COUNT,
         "prune_stays": PRUNE_STAYS,
         "rejected_stays": REJECTED_STAYS,
+        "first_day_summary": FIRST_DAY_SUMMARY,
+        "stay_event_profile": STAY_EVENT_PROFILE,
+        "feature_quality_report": FEATURE_QUALITY_REPORT,
+        "cohort_characteristics": COHORT_CHARACTERISTICS,
         "stays_sink": STAY_TABLE,
         "stays_partitioned_sink": BUILD_COHORT,
         "lab_partitioned_sink": LAB_OF_COHORT,

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayframe import spec
-from stayframe.sources.tables import bind, read_raw
+from stayframe.sources.tables import CSV_OPTIONS, bind, read_raw
 
 
 def _writer(df: DataFrame, fmt: str):
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     return writer.format(fmt)
 
 
@@ -76,16 +76,15 @@ def read_per_stay(
 
     The stay key comes from the folder name; folders whose name is not a number
     are ignored. With ``allow_missing`` folders may differ in columns: they are
-    matched by name and a column absent from a folder reads as null there. Without
-    any stay folder the result is empty.
+    matched by name and a column absent from a folder reads as null there; CSV folders
+    must agree in their header. Without any stay folder the result is empty.
     """
     pattern = os.path.join(path, f"{stay_col}=*")
     if not path_matches(spark, pattern):
         return spark.createDataFrame([], schema)
     reader = spark.read.option("basePath", path)
     if fmt == "csv":
-        raw = reader.option("header", True).option("escape", '"').option(
-            "multiLine", True).csv(pattern)
+        raw = reader.options(**CSV_OPTIONS, multiLine=True).csv(pattern)
     else:
         raw = reader.option("mergeSchema", allow_missing).format(fmt).load(pattern)
     key = F.col(stay_col).cast("string").try_cast("long")

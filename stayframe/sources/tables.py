@@ -23,8 +23,22 @@ TABLE_SCHEMAS = {
 }
 
 
+# Every text comes back as it was written: quotes inside fields are doubled, and outer
+# white space stays. Files whose header differs from the first one's are refused, as
+# CSV columns are bound by position.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "enforceSchema": False,
+}
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    """Location of a named table inside a source folder."""
+    """Location of a named table inside a source folder.
+
+    CSV extracts name the charting table nurseCharting.csv; all lower case works too.
+    """
+    if fmt == "csv" and name == "nursecharting":
+        name = "nurse[Cc]harting"
     return os.path.join(source_dir, f"{name}.{fmt}")
 
 
@@ -33,11 +47,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        # Doubled quotes inside quoted fields are the CSV escape; values stay text.
-        return (
-            spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path)
-        )
+        return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
     raise ValueError(f"unsupported table format: {fmt}")
 
 
@@ -83,10 +93,15 @@ def read_table(
     return bind(raw, TABLE_SCHEMAS[name], null_tokens=null_tokens, exact=exact)
 
 
+def exact_columns(fmt: str) -> tuple[str, ...]:
+    """Stay columns whose text is never read as missing: the person key, whose exact text
+    tells people apart. CSV can't tell a missing key from such text, so there it is missing."""
+    return () if fmt == "csv" else (spec.PERSON,)
+
+
 def read_patient(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Stay source with missing-value tokens read as null in its text columns, but for
-    the person key, whose exact text tells people apart."""
-    return read_table(spark, source_dir, "patient", fmt, null_tokens=True, exact=(spec.PERSON,))
+    """Stay source with missing-value tokens read as null in its text columns."""
+    return read_table(spark, source_dir, "patient", fmt, null_tokens=True, exact=exact_columns(fmt))
 
 
 def read_lab(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -97,10 +112,14 @@ def read_nurse(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Da
     return read_table(spark, source_dir, "nursecharting", fmt)
 
 
-def read_with_file_order(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet rows with the file path and row index that fix their source order."""
-    return spark.read.parquet(path).select(
-        "*",
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.row_index").alias("_row_index"),
-    )
+def read_patient_in_file_order(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Stay source with ``_file_path`` and ``_row_index``, which fix its rows' source order.
+
+    CSV has no row numbers, but fields with line breaks keep Spark from splitting a
+    file: one task reads all of it, so ids that grow within the task are in file order.
+    """
+    raw = read_raw(spark, table_path(source_dir, "patient", fmt), fmt)
+    index = F.monotonically_increasing_id() if fmt == "csv" else F.col("_metadata.row_index")
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file_path"), index.alias("_row_index"))
+    return bind(placed, spec.PATIENT_SCHEMA, null_tokens=True, extra=("_file_path", "_row_index"),
+                exact=exact_columns(fmt))

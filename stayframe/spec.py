@@ -185,17 +185,21 @@ MODEL_TYPES = {
 FEATURE_COLUMNS = (STAY, OFFSET) + VARIABLE_COLUMNS + STATIC_COLUMNS
 
 
-def feature_schema() -> T.StructType:
+def feature_schema(variable_columns: tuple[str, ...] = VARIABLE_COLUMNS) -> T.StructType:
     """Schema of the hourly feature table."""
     fields = [T.StructField(STAY, T.LongType()), T.StructField(OFFSET, T.LongType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in VARIABLE_COLUMNS]
+    fields += [T.StructField(c, T.DoubleType()) for c in variable_columns]
     fields += [T.StructField(c, MODEL_TYPES[c]) for c in STATIC_COLUMNS]
     return T.StructType(fields)
 
 
 @dataclass(frozen=True)
 class SeriesOptions:
-    """Knobs of the series stage; defaults reproduce the preset's behaviour."""
+    """Knobs of the series stage; defaults reproduce the preset's behaviour.
+
+    ``extra_labs`` (test names) and ``extra_labels`` (charting labels) become variables
+    beside the catalogue's. They have no normal value and no range.
+    """
 
     bin_width: int = BIN_WIDTH
     min_bins: int = MIN_BINS
@@ -203,3 +207,14 @@ class SeriesOptions:
     strategy: str = "normal"
     lead_columns: tuple[str, ...] = ("glucose",)
     segmented_lead: bool = False
+    extra_labs: tuple[str, ...] = ()
+    extra_labels: tuple[str, ...] = ()
+
+    @property
+    def variables(self) -> tuple[str, ...]:
+        """Event names that become columns, each once."""
+        return tuple(dict.fromkeys((*VARIABLES, *self.extra_labs, *self.extra_labels)))
+
+    @property
+    def variable_columns(self) -> tuple[str, ...]:
+        return tuple(column_name(v) for v in self.variables)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from stayframe import jobs, reference_sql
+from stayframe import jobs, reference_sql, reports
 
 QUERIES = [
     "csv_scan", "normalize_age", "build_cohort", "diagnosis_dictionary", "apply_dictionary",
@@ -18,6 +18,7 @@ QUERIES = [
     "fill_bin_mean", "bin_timeseries", "hourly_vitals", "impute_backward", "clip_ranges",
     "hourly_features", "hourly_features_forward", "rejected_stays", "accepted_stay_count",
 ]
+REPORTS = ["first_day_summary", "stay_event_profile", "feature_quality_report", "cohort_characteristics"]
 
 
 def _norm(v):
@@ -44,9 +45,9 @@ def duck(odd_dir):
     return con
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", QUERIES + REPORTS)
 def test_job_matches_sql(spark, duck, odd_dir, name):
-    result = getattr(jobs, name)(spark, odd_dir)
+    result = getattr(reports if name in REPORTS else jobs, name)(spark, odd_dir)
     expected = duck.sql(reference_sql.reference_sql()[name])
     assert result.columns == expected.columns
     assert _rows(result.collect()) == _rows(expected.fetchall())
