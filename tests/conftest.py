@@ -24,8 +24,8 @@ def spark():
     )
     session = builder.getOrCreate()
     # Tests run on one machine: give the session a checkpoint folder only if unset.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoint"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoint"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
