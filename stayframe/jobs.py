@@ -21,7 +21,6 @@ from stayframe.operators import quality as Q
 from stayframe.operators import timeseries as TS
 from stayframe.plans import extract as X
 from stayframe.plans import hourly as H
-from stayframe.plans.ordering import number_within_groups
 from stayframe.plans.storage import materialize, scratch_path
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
@@ -282,9 +281,7 @@ def restrict_to_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 def sort_within_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort lab events numbered per stay by offset, null offsets last."""
     lab = E.restrict_to_cohort(_lab_events(spark, source_dir), _cohort_keys(spark, source_dir))
-    return number_within_groups(
-        lab, [spec.STAY], [F.col(spec.OFFSET).asc_nulls_last()], "position"
-    ).select(*EVENT_COLUMNS, "position")
+    return TS.order_by_offset(lab).select(*EVENT_COLUMNS, "position")
 
 
 # ---- wide rows and bins ----------------------------------------------------

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from stayframe import spec
 from stayframe.functions import values as V
-from stayframe.plans.ordering import number_within_groups
-
+from stayframe.plans.joins import SALT_BUCKETS
+from stayframe.plans.ordering import number_in_blocks
 
 
 def _nan() -> Column:
@@ -123,8 +123,26 @@ def order_events(
     name_col: str = spec.NAME, value_col: str = spec.VALUE, out_col: str = "position",
 ) -> DataFrame:
     """Number each stay's events by offset, then name (code point), then value, nulls last."""
-    order = [F.col(offset_col).asc(), F.col(name_col).asc(), F.col(value_col).asc_nulls_last()]
-    return number_within_groups(events, [stay_col], order, out_col)
+    order = [F.col(offset_col).asc_nulls_last(), F.col(name_col).asc(), F.col(value_col).asc_nulls_last()]
+    return number_in_blocks(events, stay_col, [hour_block(offset_col)], order, out_col)
+
+
+def order_by_offset(
+    events: DataFrame, stay_col: str = spec.STAY, offset_col: str = spec.OFFSET,
+    out_col: str = "position",
+) -> DataFrame:
+    """Number each stay's events by offset alone, null offsets last.
+
+    Events without an offset may come in any order, so many of them are spread by their values.
+    """
+    spread = F.pmod(F.xxhash64(*events.columns), F.lit(SALT_BUCKETS))
+    blocks = [hour_block(offset_col), F.when(F.col(offset_col).isNull(), spread).otherwise(0)]
+    return number_in_blocks(events, stay_col, blocks, [F.col(offset_col)], out_col)
+
+
+def hour_block(offset_col: str = spec.OFFSET) -> Column:
+    """Hour of an offset, rounded down; events without one come after all others."""
+    return F.coalesce(F.floor(F.col(offset_col) / 60), F.lit(2**63 - 1))
 
 
 def lead_columns(

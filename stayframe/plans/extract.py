@@ -4,6 +4,7 @@ Layout under the output folder::
 
     stays/                               13-column table of every cohort stay
     features/                            combined hourly feature table
+    summary/                             one row: accepted stays and cohort stays
     statics/patientunitstayid=<id>/      model statics of each accepted stay
     lab/patientunitstayid=<id>/          cleaned lab events, sorted by offset
     nurse/patientunitstayid=<id>/        cleaned charting events, sorted by offset
@@ -11,8 +12,9 @@ Layout under the output folder::
 
 The cohort table is written first and read back. This cuts the lineage, so
 later stages start from stored rows rather than recomputing the cohort, and it
-gives Spark file statistics for its join choices. The feature table is written
-next and read back; the accepted-stay count and the per-stay exports come from
+gives Spark file statistics for its join choices. The cohort's cleaned events are
+stored for the time of the run, as features and exports both read them. The feature
+table is written next and read back; the accepted-stay count and the per-stay exports come from
 it. Exports of stays without an accepted series are pruned by a semi-join
 before they are written, so no folder has to be deleted afterwards. Every write
 replaces its folder, so a rerun after a stop ends with the same outputs and no
@@ -22,6 +24,7 @@ duplicated or stale rows.
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,7 @@ from stayframe.operators import cohort as C
 from stayframe.operators import events as E
 from stayframe.operators import quality as Q
 from stayframe.plans import hourly as H
-from stayframe.plans.storage import materialize
+from stayframe.plans.storage import materialize, stored
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
 
@@ -99,23 +102,27 @@ def extract_hourly_dataset(
 
     lab = E.lab_events(R.read_lab(spark, source_dir, source_format), spec.LAB_ITEMS + options.extra_labs)
     nurse = E.nurse_events(R.read_nurse(spark, source_dir, source_format), spec.NURSE_LABELS + options.extra_labels)
-    features = H.hourly_features(lab, nurse, model, options)
-    S.write_table(features, out("features"), export_format)
-    features = S.read_table_back(
-        spark, out("features"), spec.feature_schema(options.variable_columns), export_format)
-
-    # One row per accepted stay, stored once: the count and the three size
-    # checks of the pruning semi-joins then read a small table.
-    accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
-    result = ExtractResult(features, accepted.count(), stays.count(), output_dir)
-    if not per_stay:
-        return result
-
-    S.write_per_stay(Q.prune_stays(model, accepted), out("statics"),
-                     ["hospitaladmitoffset"], export_format)
-    S.write_per_stay(Q.prune_stays(lab, accepted), out("lab"), [spec.OFFSET],
-                     export_format)
-    S.write_per_stay(Q.prune_stays(nurse, accepted), out("nurse"), [spec.OFFSET],
-                     export_format)
-    S.write_per_stay(features, out("series"), [spec.OFFSET], export_format)
+    with ExitStack() as scratch:
+        if per_stay:
+            # Both the features and the exports need the events: the raw logs are read once.
+            lab = scratch.enter_context(stored(E.restrict_to_cohort(lab, model), "lab-events"))
+            nurse = scratch.enter_context(stored(E.restrict_to_cohort(nurse, model), "nurse-events"))
+        features = H.hourly_features(lab, nurse, model, options)
+        S.write_table(features, out("features"), export_format)
+        features = S.read_table_back(
+            spark, out("features"), spec.feature_schema(options.variable_columns), export_format)
+
+        # One row per accepted stay, stored once: the count and the three size
+        # checks of the pruning semi-joins then read a small table.
+        accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
+        result = ExtractResult(features, accepted.count(), stays.count(), output_dir)
+        counts = [(result.accepted_stays, result.cohort_stays)]
+        S.write_table(spark.createDataFrame(counts, "accepted_stays long, cohort_stays long"),
+                      out("summary"), export_format)
+        if per_stay:
+            S.write_per_stay(Q.prune_stays(model, accepted), out("statics"),
+                             ["hospitaladmitoffset"], export_format)
+            for name, events in (("lab", lab), ("nurse", nurse)):
+                S.write_per_stay(Q.prune_stays(events, accepted), out(name), [spec.OFFSET], export_format)
+            S.write_per_stay(features, out("series"), [spec.OFFSET], export_format)
     return result

@@ -8,6 +8,9 @@ its own slice; the numbered slices are stored, and only the groups cut by a
 partition boundary need a start offset. There are fewer such cuts than
 partitions, so the correction table has a size bounded by the partition count
 and is safe to broadcast.
+
+Long logs are numbered in blocks instead, such as the hours of a stay. A row's
+block follows from its own values, so nothing has to be stored.
 """
 
 from __future__ import annotations
@@ -72,3 +75,24 @@ def number_within_groups(
     return out.withColumn(
         out_col, (F.col(_LOCAL) + F.coalesce(F.col(_START), F.lit(0))).cast("int")
     ).drop(_PART, _LOCAL, _START)
+
+
+def number_in_blocks(
+    df: DataFrame, group_col: str, blocks: Sequence[Column], order: Sequence[Column],
+    out_col: str = "position",
+) -> DataFrame:
+    """Add ``out_col``: 1, 2, ... within each group in ``order`` (ties in any order).
+
+    ``blocks`` are non-null values, computed from a row alone, that never decrease along
+    ``order``. Each task numbers whole blocks; a block starts after the rows of the earlier
+    ones, which takes one count per group and block. Rows without a group are left out.
+    """
+    names = [f"_block_{i}" for i in range(len(blocks))]
+    keys = [group_col, *names]
+    rows = df.withColumns(dict(zip(names, blocks))).where(F.col(group_col).isNotNull())
+    earlier = Window.partitionBy(group_col).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT)).select(
+        *keys, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_START))
+    local = rows.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = local.join(starts, keys)
+    return numbered.select(*df.columns, (F.col(_LOCAL) + F.col(_START)).cast("int").alias(out_col))

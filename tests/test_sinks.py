@@ -82,6 +82,11 @@ def test_whole_run_outputs(spark, data_root, scratch_dir):
             assert folders == accepted, name
     stays = S.read_table_back(spark, os.path.join(out, "stays"), X.STAY_TABLE_SCHEMA)
     assert stays.count() == first.cohort_stays and len(stays.columns) == 13
+    summary = spark.read.parquet(os.path.join(out, "summary")).collect()
+    assert [tuple(r) for r in summary] == [(first.accepted_stays, first.cohort_stays)]
+    lab = S.read_per_stay(spark, os.path.join(out, "lab"), spec.EVENT_SCHEMA)
+    kept = jobs.lab_events(spark, source).join(features, spec.STAY, "left_semi").select(*lab.columns)
+    assert lab.exceptAll(kept).isEmpty() and kept.exceptAll(lab).isEmpty()
     # A second run into the same place replaces everything: same rows, no doubles.
     second = X.extract_hourly_dataset(spark, source, out)
     assert sorted(map(tuple, second.features.collect())) == rows
