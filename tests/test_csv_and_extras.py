@@ -29,7 +29,7 @@ def extracts(spark, data_root, tmp_path_factory):
 def test_csv_run_equals_parquet_run(spark, data_root, extracts, scratch_dir):
     found = jobs.hourly_features_csv(spark, extracts, scratch_dir)
     assert _rows(found) == _rows(jobs.hourly_features(spark, os.path.join(data_root, "odd")))
-    assert sorted(os.listdir(scratch_dir)) == ["features", "stays"]
+    assert sorted(os.listdir(scratch_dir)) == ["features", "stays", "summary"]
 
 
 def test_csv_cohort_codes_diagnoses_in_file_order(spark, data_root, extracts, scratch_dir):
