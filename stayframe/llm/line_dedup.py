@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.llm.similarity_join import similar_documents
 from stayframe.plans.joins import lookup
 from stayframe.plans.storage import materialize
 
 RATIO = 0.1
 MIN_PAGES = 5
+# Versions of one page have this share of their word sequences in common. Pages with
+# little besides their site's boilerplate have less, unless that is over five sixths.
+SIMILARITY = 0.75
+# Each version has many others to be linked to, so single pairs may be missed.
+RECALL = 0.9
 
 
 def _line_key(line):
@@ -18,20 +24,29 @@ def _line_key(line):
 
 def boilerplate_lines(
     documents: DataFrame, site_col: str = "source", text_col: str = "text",
-    ratio: float = RATIO, min_pages: int = MIN_PAGES,
+    ratio: float = RATIO, min_pages: int = MIN_PAGES, id_col: str = "doc_id",
 ) -> DataFrame:
     """Per site the hashes of its boilerplate lines: rows (site, lines array<long>).
 
-    A line counts once per page, without the white space around it. The sum of all
-    lines' shares is the mean number of lines a page has, so a site has at most that
-    number divided by ``ratio`` boilerplate lines, however many pages it has.
+    Boilerplate joins pages that otherwise differ, so similar pages count as one. A line
+    counts once per page, without the white space around it. The sum of all lines' shares
+    is the mean number of different lines that such a group of pages has, so a site has at
+    most that number divided by ``ratio`` boilerplate lines, however many pages it has.
     """
-    pages = documents.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("site is not null")
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
+    documents = documents.where(F.col(site_col).isNotNull())
+    keys = F.array_distinct(F.transform(F.filter(F.split(text_col, "\n"), lambda x: F.trim(x) != ""), _line_key))
+    pages = documents.select(
+        F.col(id_col).cast("long").alias("id"), F.col(site_col).alias("site"), keys.alias("lines")).where("size(lines) > 0")
+    similar = similar_documents(documents, id_col, text_col, similarity=SIMILARITY, recall=RECALL)
+    classes = similar.where("n_links > 0").select(F.col(id_col).alias("id"), "class_id")
+    # Pages without words or id have no class; their copies have the same lines.
+    contents = materialize(
+        pages.join(classes, "id", "left").select(
+            "site", "lines", F.coalesce("class_id", F.xxhash64("lines")).alias("content")), "contents")
+    totals = contents.groupBy("site").agg(F.count_distinct("content").alias("pages"))
     frequent = (
-        pages.select("site", F.explode(keys).alias("line"))
-        .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+        contents.select("site", "content", F.explode("lines").alias("line"))
+        .groupBy("site", "line").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= min_pages))
     # The totals have a row for each site, so this join never meets more rows of a
     # site than its frequent lines.
     return (
@@ -41,21 +56,25 @@ def boilerplate_lines(
 
 def drop_boilerplate_lines(
     documents: DataFrame, site_col: str = "source", text_col: str = "text",
-    ratio: float = RATIO, min_pages: int = MIN_PAGES,
+    ratio: float = RATIO, min_pages: int = MIN_PAGES, id_col: str = "doc_id",
 ) -> DataFrame:
     """``documents`` without the lines that at least ``ratio`` of their site's pages have.
 
-    ``min_pages`` is the least number of pages that a line must be on, so that small
-    sites keep their lines. All rows and columns are returned; only ``text_col``
-    changes. Blank lines stay. Null texts and pages without a site stay as they are,
-    and repeated rows count as pages of their own.
+    Copies and versions of a page count as one page, as :func:`similar_documents` links
+    them, so content isn't cut for being copied. ``min_pages`` is the least number of pages
+    that a line must be on, so that small sites keep their lines. A text that has no
+    other lines stays whole.
+
+    All rows and columns are returned; only ``text_col`` changes. Blank lines stay. Null
+    texts and pages without a site stay as they are. Ids are whole numbers.
     """
-    lines = materialize(boilerplate_lines(documents, site_col, text_col, ratio, min_pages), "boilerplate")
+    lines = materialize(boilerplate_lines(documents, site_col, text_col, ratio, min_pages, id_col), "boilerplate")
     # The columns travel as one struct, so their names can't clash with those added.
     rows = documents.select(F.struct("*").alias("row"), F.col(site_col).alias("site"), F.col(text_col).alias("text"))
-    found = lookup(rows, lines, "site", ["text"])
     kept = F.array_join(
         F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("lines", _line_key(x))), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept)
+    found = lookup(rows, lines, "site", ["text"]).select("row", "text", kept.alias("kept"))
+    is_blank = F.trim(F.translate("kept", "\n", "")) == ""
+    text = F.when(F.col("kept").isNull() | is_blank, F.col("text")).otherwise(F.col("kept"))
     return found.select(
         *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns])

@@ -20,21 +20,36 @@ def test_boilerplate_lines_of_each_site(spark):
              rng.choice(["a", "b"]), "x", 1) for i in range(60)]
     rows += [(100, None, "a", "x", 1), (101, "menu", None, "x", 1), (102, "", "b", "x", 1), (103, "menu\nmenu", "c", "x", 1)]
     rows += [rows[0]]
-    pages, seen = Counter(), defaultdict(set)
-    for at, (_, text, site, *_) in enumerate(rows):
-        pages[site] += 1
-        for line in (text or "").split("\n"):
-            seen[site, line.strip(" ")].add(at)
-    gone = {k for k, on in seen.items() if len(on) >= 5 and len(on) >= 0.2 * pages[k[0]] and k[0] and k[1]}
-    expected = Counter(
-        (i, text if text is None else "\n".join(x for x in text.split("\n") if (site, x.strip(" ")) not in gone), site, s, n)
-        for i, text, site, s, n in rows)
+    # Texts this short are similar only if their words are equal.
+    pages, seen = defaultdict(set), defaultdict(set)
+    for _, text, site, *_ in rows:
+        for line in filter(str.strip, (text or "").split("\n")):
+            pages[site].add(tuple(plain_words(text)))
+            seen[site, line.strip(" ")].add(tuple(plain_words(text)))
+    gone = {k for k, on in seen.items() if len(on) >= 5 and len(on) >= 0.2 * len(pages[k[0]]) and k[0]}
+
+    def cut(text, site):
+        kept = "\n".join(x for x in (text or "").split("\n") if (site, x.strip(" ")) not in gone)
+        return kept if kept.strip() else text
+
+    expected = Counter((i, cut(text, site), site, s, n) for i, text, site, s, n in rows)
     out = drop_boilerplate_lines(spark.createDataFrame(rows, DOCS), ratio=0.2)
     assert out.columns == ["doc_id", "text", "source", "site", "lines"] and gone
     assert Counter(tuple(r) for r in out.collect()) == expected
     assert drop_boilerplate_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copied_content_is_no_boilerplate(spark):
+    rng = random.Random(3)
+    prose = lambda n: [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(n)]
+    copied, edited = prose(20), prose(20)
+    bodies = [prose(20) for _ in range(40)] + [copied] * 20
+    bodies += [edited[:i] + prose(1) + edited[i + 1:] for i in range(20)]
+    rows = [(i, "\n".join(["menu", *body]), "a", "x", 1) for i, body in enumerate(bodies)]
+    out = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert out == {i: "\n".join(body) for i, body in enumerate(bodies)}
+
+
 def plain_words(text: str | None) -> list[str]:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
