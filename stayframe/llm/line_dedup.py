@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from stayframe.llm.similarity_join import similar_documents
 from stayframe.plans.joins import lookup
+from stayframe.plans.sizing import BROADCAST_MAX_ROWS
 from stayframe.plans.storage import materialize
 
-RATIO = 0.1
+# Nobody writes the same line on one page in a hundred that otherwise differ: that is the
+# template of a site or of one of its sections.
+RATIO = 0.01
 MIN_PAGES = 5
 # Versions of one page have this share of their word sequences in common. Pages with
 # little besides their site's boilerplate have less, unless that is over five sixths.
@@ -73,7 +76,9 @@ def drop_boilerplate_lines(
     rows = documents.select(F.struct("*").alias("row"), F.col(site_col).alias("site"), F.col(text_col).alias("text"))
     kept = F.array_join(
         F.filter(F.split("text", "\n"), lambda x: (F.trim(x) == "") | ~F.array_contains("lines", _line_key(x))), "\n")
-    found = lookup(rows, lines, "site", ["text"]).select("row", "text", kept.alias("kept"))
+    # Sites have lists of lines, so fewer of them than of single keys can be broadcast.
+    longest = lines.agg(F.max(F.size("lines"))).first()[0] or 1
+    found = lookup(rows, lines, "site", ["text"], broadcast_max_rows=BROADCAST_MAX_ROWS // longest).select("row", "text", kept.alias("kept"))
     is_blank = F.trim(F.translate("kept", "\n", "")) == ""
     text = F.when(F.col("kept").isNull() | is_blank, F.col("text")).otherwise(F.col("kept"))
     return found.select(

@@ -50,6 +50,12 @@ def test_copied_content_is_no_boilerplate(spark):
     assert out == {i: "\n".join(body) for i, body in enumerate(bodies)}
 
 
+def test_lines_of_a_section_are_boilerplate(spark):
+    rows = [(i, f"own {i}" + "\nsection" * (i % 50 == 0), "a", "x", 1) for i in range(300)]
+    out = drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in out} == {i: f"own {i}" for i in range(300)}
+
+
 def plain_words(text: str | None) -> list[str]:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
