@@ -13,7 +13,8 @@ from stayframe.plans.storage import materialize
 # Nobody writes the same line on one page in a hundred that otherwise differ: that is the
 # template of a site or of one of its sections.
 RATIO = 0.01
-MIN_PAGES = 5
+# Two pages may quote each other; a line on three different ones is the site's.
+MIN_PAGES = 3
 # Versions of one page have this share of their word sequences in common. Pages with
 # little besides their site's boilerplate have less, unless that is over five sixths.
 SIMILARITY = 0.75

@@ -56,6 +56,12 @@ def test_lines_of_a_section_are_boilerplate(spark):
     assert {r.doc_id: r.text for r in out} == {i: f"own {i}" for i in range(300)}
 
 
+def test_small_sites_lose_their_footer(spark):
+    rows = [(i, f"own {i}\nfooter", "four" if i < 4 else "two", "x", 1) for i in range(6)]
+    out = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert out == {i: f"own {i}" + "\nfooter" * (i >= 4) for i in range(6)}
+
+
 def plain_words(text: str | None) -> list[str]:
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
