@@ -21,6 +21,7 @@ _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 _HREF = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH_URL = r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""
+_AMPERSAND = r"&(?:amp|AMP|#0*38|#[xX]0*26);"
 
 
 def host(url: Column) -> Column:
@@ -37,13 +38,15 @@ def path(url: Column) -> Column:
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links (a, b) from pages to the URLs that they redirect to or name as canonical.
 
-    Targets may lack the scheme or the host, which are then those of the page. Pages
-    without such a link, URL or HTML give no row.
+    Targets may lack the scheme or the host, which are then those of the page. HTML
+    writes ``&`` as an entity, which is decoded. Pages without such a link, URL or HTML
+    give no row.
     """
     target = F.explode(F.array(
         F.regexp_extract(F.regexp_extract(html_col, _CANONICAL, 0), _HREF, 1),
         F.regexp_extract(F.regexp_extract(html_col, _REFRESH, 0), _REFRESH_URL, 1))).alias("to")
-    links = pages.select(F.col(url_col).alias("a"), target).where("a is not null and to != ''")
+    links = pages.select(F.col(url_col).alias("a"), target).where("a is not null and to != ''").withColumn(
+        "to", F.regexp_replace("to", _AMPERSAND, "&"))
     whole = (
         F.when(F.col("to").contains("://"), F.col("to"))
         .when(F.col("to").startswith("//"), F.concat(F.regexp_extract("a", "^[^:]*:", 0), "to"))

@@ -84,3 +84,11 @@ def test_urls_and_their_aliases(spark):
     empty = df.limit(0)
     assert judge_pages(empty, rules, alias_links(empty)).count() == 0
     assert judge_pages(df, rules.limit(0), alias_links(df)).where("verdict = 'block'").count() == 0
+
+
+def test_link_targets_with_entities(spark):
+    page = '<link rel="canonical" href="/a?x=1{0}y=2"><meta http-equiv="refresh" content="0; url=/b?x=1{0}y=2">'
+    written = ["&", "&amp;", "&#38;", "&#038;", "&#x26;", "&#X26;"]
+    pages = spark.createDataFrame([(f"http://c.org/{i}", page.format(w)) for i, w in enumerate(written)], "url string, html string")
+    found = {(r.a, r.b) for r in alias_links(pages).collect()}
+    assert found == {(f"http://c.org/{i}", f"http://c.org/{p}?x=1&y=2") for i in range(len(written)) for p in "ab"}
