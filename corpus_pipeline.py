@@ -42,8 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text (four bytes each, little-endian) and their number."""
-    return bpe.encode(docs).withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
+    """Token ids of each text (four bytes each, little-endian), their number, and a digest
+    of the text decoded from them, to compare with the original."""
+    return bpe.decode(bpe.encode(docs)).select(
+        "doc_id", "tokens", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -51,7 +54,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("n-gram Jaccard join", keep_one_of_similar),
     ("benchmark decontamination", drop_contaminated),
-    ("BPE encoding", encode_texts),
+    ("BPE encoding and decoding", encode_texts),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import struct
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stayframe.llm import bpe
 from stayframe.llm.byte_bpe import ByteBpe, PieceCache
 from stayframe.llm.lexicon import Lexicon, compile_lexicon
@@ -83,3 +85,11 @@ def test_edits_read_little_of_a_long_text(spark, library):
     assert rows[1].n_tokens_edited == len(library.encode(edited).ids)
     assert rows[1].n_tokens == len(library.encode(text).ids) and 0 < rows[1].n_chars_read < 300
     assert rows[2].n_tokens == 0 and rows[2].n_tokens_edited == len(library.encode("Start new words").ids)
+
+
+def test_pipeline_decodes_what_it_encodes(spark):
+    texts = ["the cat", "é 日本\n", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {
+        i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
