@@ -21,7 +21,7 @@ from stayframe.operators import quality as Q
 from stayframe.operators import timeseries as TS
 from stayframe.plans import extract as X
 from stayframe.plans import hourly as H
-from stayframe.plans.storage import materialize, scratch_path
+from stayframe.plans.storage import materialize, scratch_path, stored
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
 
@@ -413,12 +413,26 @@ def accepted_stay_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.agg(F.count_distinct(spec.STAY).cast("long").alias("accepted_stays"))
 
 
-def prune_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def prune_stays(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Statics of the stays with an accepted series; only their events are exported.
+
+    The exports ``lab`` and ``nurse`` must not exist yet.
+    """
+    root = _out(spark, output_dir, "pruned")
+    for name in ("lab", "nurse"):
+        if S.path_exists(spark, os.path.join(root, name)):
+            raise FileExistsError(os.path.join(root, name))
     model = _model(spark, source_dir)
-    hourly = H.hourly_rows(_lab_events(spark, source_dir), _nurse_events(spark, source_dir), model)
-    # Stored, as both the size check and the join read it.
-    accepted = Q.filter_series_length(hourly).select(spec.STAY).distinct()
-    return Q.prune_stays(model, materialize(accepted, "accepted-stays"))
+    with stored(E.restrict_to_cohort(_lab_events(spark, source_dir), model), "lab-events") as lab, \
+            stored(E.restrict_to_cohort(_nurse_events(spark, source_dir), model), "nurse-events") as nurse:
+        # Stored, as size checks and joins both read it.
+        accepted = materialize(
+            Q.filter_series_length(H.hourly_rows(lab, nurse, model)).select(spec.STAY).distinct(), "accepted-stays")
+        for name, events in (("lab", lab), ("nurse", nurse)):
+            S.write_per_stay(Q.prune_stays(events, accepted), os.path.join(root, name), [spec.OFFSET])
+    return Q.prune_stays(model, accepted)
 
 
 def rejected_stays(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -92,3 +92,13 @@ def test_whole_run_outputs(spark, data_root, scratch_dir):
     assert sorted(map(tuple, second.features.collect())) == rows
     series = S.read_per_stay(spark, os.path.join(out, "series"), spec.feature_schema())
     assert sorted(map(tuple, series.collect())) == rows
+
+
+def test_pruning_exports_accepted_stays_only(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    kept = {r[0] for r in jobs.prune_stays(spark, source, scratch_dir).select(spec.STAY).collect()}
+    rejected = {r[0] for r in jobs.rejected_stays(spark, source).select(spec.STAY).collect()}
+    exported = {r[0] for r in X.read_exported_events(spark, scratch_dir).select(spec.STAY).distinct().collect()}
+    assert exported == kept and rejected and not exported & rejected
+    with pytest.raises(FileExistsError):
+        jobs.prune_stays(spark, source, scratch_dir)
