@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayframe.llm import bpe, quality
 from stayframe.llm.decontamination import find_contamination
+from stayframe.llm.fill_in_middle import make_examples, restore_texts
 from stayframe.llm.line_dedup import drop_boilerplate_lines
 from stayframe.llm.similarity_join import similar_documents
 from stayframe.llm.substring_dedup import remove_repeated_passages
@@ -108,3 +109,9 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
     return judge_pages(pages, rules, alias_links(pages))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and arranged, with digests of the example and of the text restored from it."""
+    return restore_texts(make_examples(table(spark, folder, "documents"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
