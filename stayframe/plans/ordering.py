@@ -34,11 +34,12 @@ def number_within_groups(
     order: Sequence[Column],
     out_col: str = "position",
     num_partitions: int | None = None,
+    out_type: str = "int",
 ) -> DataFrame:
     """Add ``out_col``: 1, 2, ... within each group in ``order`` (ties in any order).
 
     With no group columns this numbers the whole frame, still without a
-    single-partition sort.
+    single-partition sort. Groups of more than two billion rows need the type ``long``.
     """
     keys = [F.col(c) for c in group_cols] + list(order)
     # An explicit count (default: the session's shuffle partitions) is never
@@ -73,7 +74,7 @@ def number_within_groups(
     # One row per cut slice (or per partition without groups): bounded, broadcast.
     out = local.join(F.broadcast(starts), [_PART, *group_cols], "left")
     return out.withColumn(
-        out_col, (F.col(_LOCAL) + F.coalesce(F.col(_START), F.lit(0))).cast("int")
+        out_col, (F.col(_LOCAL) + F.coalesce(F.col(_START), F.lit(0))).cast(out_type)
     ).drop(_PART, _LOCAL, _START)
 
 
