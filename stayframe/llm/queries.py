@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayframe.llm import bpe, quality
+from stayframe.llm import bpe, quality, suffix_tree
 from stayframe.llm.decontamination import find_contamination
 from stayframe.llm.fill_in_middle import make_examples, restore_texts
 from stayframe.llm.line_dedup import drop_boilerplate_lines
@@ -22,6 +22,8 @@ from stayframe.llm.url_filter import alias_links, judge_pages
 GOOD = 0.7
 # One document in four is kept out of training, to measure the classifier.
 HELD_OUT = 2
+# One document in ten is kept out of the language model, to measure it.
+UNREAD = 0
 # A document is contaminated if at least one word in so many is part of a benchmark passage.
 HIT_SHARE = 20
 
@@ -115,3 +117,12 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is cut and arranged, with digests of the example and of the text restored from it."""
     return restore_texts(make_examples(table(spark, folder, "documents"))).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a language model of nine documents in ten."""
+    unread = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == UNREAD, F.lit(True))
+    documents = table(spark, folder, "documents")
+    tree = suffix_tree.fit(documents.where(~unread))
+    return suffix_tree.score(documents, tree).select(
+        "doc_id", unread.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
