@@ -137,8 +137,8 @@ def top_inner_products(
 
     Both tables have an integer id and an array of doubles. Rows take no part if
     their id or array is null, if a component is null or not finite, or if they have
-    another number of components than the longest array. Repeated ids count as
-    vectors of their own; other columns are ignored.
+    another number of components than most vectors (the smaller number, if two are as
+    frequent). Repeated ids count as vectors of their own; other columns are ignored.
     """
     def usable(table: DataFrame) -> DataFrame:
         rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -146,7 +146,8 @@ def top_inner_products(
             "length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
 
     candidates, asked = usable(vectors), usable(queries)
-    dimensions = candidates.agg(F.max(F.size("vector"))).first()[0]
+    common = candidates.where(F.size("vector") > 0).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    dimensions = common and common["size"]
     schema = "query_id long, rank int, vec_id long, score double"
     if not dimensions:
         return vectors.sparkSession.createDataFrame([], schema)

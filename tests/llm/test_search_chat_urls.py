@@ -23,7 +23,7 @@ def test_top_products_equal_full_search(spark, monkeypatch, rows):
     vectors[50:90] = vectors[50]
     vectors[7] = 0
     table = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
-    odd = [(900, None, 0), (901, [None] * 12, 0), (902, [float("nan")] * 12, 0), (903, [float("inf")] * 12, 0), (904, [1.0], 0), (905, [], 0)]
+    odd = [(900, None, 0), (901, [None] * 12, 0), (902, [float("nan")] * 12, 0), (903, [float("inf")] * 12, 0), (904, [1.0], 0), (905, [], 0), (906, [9.0] * 13, 0)]
     df = spark.createDataFrame(table + odd, "vec_id long, vector array<double>, id int")
     found = top_inner_products(df.where("vec_id % 5 = 0"), df).collect()
     scores = vectors @ vectors.T
