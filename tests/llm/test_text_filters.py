@@ -14,32 +14,40 @@ from stayframe.llm.line_dedup import drop_boilerplate_lines
 DOCS = "doc_id long, text string, source string, site string, lines int"
 
 
+def by_hand(rows, ratio, least):
+    """Texts by (id, text, site) after a line-by-line search of each site."""
+    strip = lambda line: line.strip(" \t\r\f\v")
+    lines_of = lambda text: {strip(x) for x in (text or "").split("\n")} - {""}
+    out = []
+    for i, text, site, *_ in rows:
+        pages = [(j, lines_of(t)) for j, t, s, *_ in rows if s == site and lines_of(t)]
+        on = Counter(x for _, lines in pages for x in lines)
+        frequent = {x for x, n in on.items() if n >= max(least, ratio * len(pages))}
+        chars = lambda lines: sum(map(len, lines))
+        own = [lines for _, lines in pages if chars(lines & frequent) <= 0.75 * chars(lines)]
+        template = {x for x in frequent if sum(x in lines for lines in own) >= least}
+        kept = {x for x in frequent - template if min(j for j, lines in pages if x in lines) == i}
+        if site is not None and text is not None:
+            cuts = ("\n".join(x for x in text.split("\n") if strip(x) not in gone) for gone in (frequent - kept, template))
+            text = next((t for t in cuts if strip(t.replace("\n", ""))), text)
+        out.append(text)
+    return out
+
+
 def test_boilerplate_lines_of_each_site(spark):
     rng = random.Random(2)
-    rows = [(i, "\n".join(rng.choice(["menu", " menu ", "", "rare", f"own {i}", f"line {i % 7}"]) for _ in range(4)),
+    rows = [(i, "\n".join(rng.choice(["menu", " menu ", "", "rare", f"own {i}", f"line {i % 7}", "end\r"]) for _ in range(4)),
              rng.choice(["a", "b"]), "x", 1) for i in range(60)]
     rows += [(100, None, "a", "x", 1), (101, "menu", None, "x", 1), (102, "", "b", "x", 1), (103, "menu\nmenu", "c", "x", 1)]
     rows += [rows[0]]
-    # Texts this short are similar only if their words are equal.
-    pages, seen = defaultdict(set), defaultdict(set)
-    for _, text, site, *_ in rows:
-        for line in filter(str.strip, (text or "").split("\n")):
-            pages[site].add(tuple(plain_words(text)))
-            seen[site, line.strip(" ")].add(tuple(plain_words(text)))
-    gone = {k for k, on in seen.items() if len(on) >= 5 and len(on) >= 0.2 * len(pages[k[0]]) and k[0]}
-
-    def cut(text, site):
-        kept = "\n".join(x for x in (text or "").split("\n") if (site, x.strip(" ")) not in gone)
-        return kept if kept.strip() else text
-
-    expected = Counter((i, cut(text, site), site, s, n) for i, text, site, s, n in rows)
+    expected = Counter((i, t, *rest) for (i, _, *rest), t in zip(rows, by_hand(rows, 0.2, 3), strict=True))
     out = drop_boilerplate_lines(spark.createDataFrame(rows, DOCS), ratio=0.2)
-    assert out.columns == ["doc_id", "text", "source", "site", "lines"] and gone
+    assert out.columns == ["doc_id", "text", "source", "site", "lines"] and expected != Counter(rows)
     assert Counter(tuple(r) for r in out.collect()) == expected
     assert drop_boilerplate_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_copied_content_is_no_boilerplate(spark):
+def test_copied_content_survives_once(spark):
     rng = random.Random(3)
     prose = lambda n: [" ".join(f"w{rng.randrange(5000)}" for _ in range(12)) for _ in range(n)]
     copied, edited = prose(20), prose(20)
@@ -47,7 +55,16 @@ def test_copied_content_is_no_boilerplate(spark):
     bodies += [edited[:i] + prose(1) + edited[i + 1:] for i in range(20)]
     rows = [(i, "\n".join(["menu", *body]), "a", "x", 1) for i, body in enumerate(bodies)]
     out = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert out == {i: "\n".join(body) for i, body in enumerate(bodies)}
+    assert [out[i] for i in range(60)] == ["\n".join(body) for body in bodies[:60]]
+    left = Counter(line for i in range(60, 80) for line in out[i].split("\n"))
+    assert left == Counter(line for body in bodies[60:] for line in set(body) - set(edited)) + Counter(edited)
+
+
+def test_pages_that_are_mostly_menu_lose_it(spark):
+    menu = [f"menu entry {i}" for i in range(20)]
+    rows = [(i, "\r\n".join([*menu, "", f"own {i}"]), "a", "x", 1) for i in range(60)]
+    out = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert out == {0: rows[0][1]} | {i: f"\r\nown {i}" for i in range(1, 60)}
 
 
 def test_lines_of_a_section_are_boilerplate(spark):
