@@ -22,14 +22,18 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stayframe.llm.words import SPACED, chunks, find_words
 
+# Features take about a hundred times the bytes of their texts, so few texts are held at once.
+CHUNK_BYTES = 1 << 18
 TABLE_BITS = 18
 _DROPPED = 1 << TABLE_BITS  # stands for byte sequences across words; its weight stays 0
 
 
 class Training(NamedTuple):
-    """Settings of the fit. ``max_documents`` bounds the labelled texts that it reads."""
+    """Settings of the fit. ``max_documents`` bounds the labelled texts that it reads, and
+    ``max_features`` what it takes from each: the most frequent features of a long text."""
 
     max_documents: int = 4000
+    max_features: int = 512
     dimensions: int = 8
     epochs: int = 5
     rate: float = 0.5
@@ -64,19 +68,26 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(texts_of)
 
 
-def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct features of each text and how often it has them."""
-    for batch in batches:
-        for part in chunks(batch, "text"):
-            rows, text = _features(part.column("text"))
-            kept = rows != _DROPPED
-            keys, counts = np.unique(text[kept].astype(np.int64) << TABLE_BITS | rows[kept], return_counts=True)
-            ends = np.searchsorted(keys, np.arange(part.num_rows + 1) << TABLE_BITS).astype(np.int32)
-            features = pa.ListArray.from_arrays(ends, pa.array((keys & (_DROPPED - 1)).astype(np.int32)))
-            counts = pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("label"), features, counts],
-                ["id", "label", "features", "counts"])
+def _training_rows(max_features: int):
+    """The most frequent features of each text and how often it has them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text", CHUNK_BYTES):
+                rows, text = _features(part.column("text"))
+                kept = rows != _DROPPED
+                keys, counts = np.unique(text[kept].astype(np.int64) << TABLE_BITS | rows[kept], return_counts=True)
+                owner = keys >> TABLE_BITS
+                order = np.lexsort((-counts, owner))
+                begin = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                rank = np.arange(len(keys)) - begin[owner]
+                chosen = np.sort(order[rank < max_features])
+                ends = np.searchsorted(owner[chosen], np.arange(part.num_rows + 1)).astype(np.int32)
+                features = pa.array((keys[chosen] & (_DROPPED - 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), part.column("label"), pa.ListArray.from_arrays(ends, features),
+                     pa.ListArray.from_arrays(ends, pa.array(counts[chosen].astype(np.int32)))],
+                    ["id", "label", "features", "counts"])
+    return run
 
 
 def fit(
@@ -93,7 +104,7 @@ def fit(
     chosen = named.orderBy(F.xxhash64("id"), "id").limit(training.max_documents)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").mapInArrow(
-        _training_rows, "id long, label int, features array<int>, counts array<int>").toArrow().sort_by("id")
+        _training_rows(training.max_features), "id long, label int, features array<int>, counts array<int>").toArrow().sort_by("id")
     weights = np.zeros(_DROPPED + 1, np.float32)
     labels = examples.column("label").to_numpy()
     if len(set(labels.tolist())) < 2:
@@ -141,7 +152,7 @@ def score(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", CHUNK_BYTES):
                 rows, text = _features(part.column("text"))
                 total = np.bincount(text, weights[rows], part.num_rows)
                 count = np.bincount(text, rows != _DROPPED, part.num_rows)

@@ -110,11 +110,11 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
-def chunks(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts have about CHUNK_BYTES bytes together."""
+def chunks(batch: pa.RecordBatch, text_col: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts have about ``size`` bytes together."""
     _, offsets = text_bytes(batch.column(text_col))
     at = 0
     while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
