@@ -16,7 +16,8 @@ idempotent. Late rows simply land in a later batch and refresh their bucket.
 
 The stay source is read whole at each start. Buckets of stays whose statics differ
 from those last applied are recomputed after the stream has caught up; only then are
-the new statics stored as applied, so a stop in between repeats the comparison.
+the new statics stored as applied, so a stop in between repeats the comparison. Without
+stored statics nothing tells which ones the features have, so all buckets are recomputed.
 """
 
 from __future__ import annotations
@@ -199,6 +200,11 @@ def run_feature_stream(
     stays = C.build_cohort(patients, materialize=materialize)[0]
     model = C.select_model_columns(stays)
     refresh = FeatureRefresh(root, model, buckets, options)
+    stays_dir = os.path.join(root, "stays")
+    if not S.path_exists(spark, refresh.events_dir):
+        # Nothing was computed yet, so whatever the batches below leave behind has these statics.
+        S.write_table(stays, stays_dir)
+    known = S.is_written(spark, stays_dir)
 
     lab = E.lab_events(R.bind(_source(spark, lab_path, max_files_per_trigger), spec.LAB_SCHEMA))
     nurse = E.nurse_events(
@@ -212,8 +218,9 @@ def run_feature_stream(
         .start()
     )
     query.awaitTermination()
-    stays_dir = os.path.join(root, "stays")
-    if S.is_written(spark, stays_dir):
+    if not known:
+        refresh.rebuild(spark, list(range(buckets)))
+    else:
         applied = C.select_model_columns(S.read_table_back(spark, stays_dir, STAY_TABLE_SCHEMA))
         changed = model.exceptAll(applied).union(applied.exceptAll(model))
         rows = changed.select(stay_bucket(buckets=buckets).alias(BUCKET)).distinct().collect()

@@ -71,3 +71,19 @@ def test_feature_stream_with_late_rows(spark, data_root, scratch_dir):
     assert _rows(final) == expected
     assert partial_rows != expected
     assert final.columns == list(spec.FEATURE_COLUMNS)
+
+
+def test_feature_stream_after_a_first_run_without_stored_statics(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    root, patient = os.path.join(scratch_dir, "features"), os.path.join(scratch_dir, "patient.parquet")
+    whole = pq.read_table(os.path.join(source, "patient.parquet"))
+    run = lambda: stream.run_feature_stream(
+        spark, patient, os.path.join(source, "lab.parquet"), os.path.join(source, "nursecharting.parquet"), root, buckets=4)
+    pq.write_table(whole.slice(0, whole.num_rows // 2), patient)
+    some = run().count()
+    # As if the run had stopped before it stored the statics; then more patients arrive.
+    os.rename(os.path.join(root, "stays"), os.path.join(scratch_dir, "stays-away"))
+    pq.write_table(whole, patient)
+    expected = _rows(jobs.hourly_features(spark, source))
+    assert some < len(expected) and _rows(run()) == expected
+    assert _rows(run()) == expected
