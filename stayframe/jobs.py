@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe import spec
@@ -383,12 +383,18 @@ def filter_series_length(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_features(
-    spark: SparkSession, source_dir: str, strategy: str = "normal"
+    spark: SparkSession, source_dir: str, strategy: str = "normal", accepted: Observation | None = None,
 ) -> DataFrame:
+    """Hourly feature rows of the accepted stays.
+
+    The job that computes them also counts these stays: ``accepted.get`` has the number as
+    ``accepted_stays``, and Spark's query listeners get it under the name ``series``.
+    """
     model = _model(spark, source_dir)
     options = spec.SeriesOptions(strategy=strategy)
     return H.hourly_features(
-        _lab_events(spark, source_dir), _nurse_events(spark, source_dir), model, options
+        _lab_events(spark, source_dir), _nurse_events(spark, source_dir), model, options,
+        accepted or Observation("series"),
     )
 
 
@@ -409,8 +415,8 @@ def hourly_features_extended(
 
 
 def accepted_stay_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    features = hourly_features(spark, source_dir)
-    return features.agg(F.count_distinct(spec.STAY).cast("long").alias("accepted_stays"))
+    accepted = Q.filter_series_length(_hourly_with_statics(spark, source_dir))
+    return accepted.agg(F.count("*").alias("accepted_stays"))
 
 
 def prune_stays(

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe import spec
 from stayframe.functions import values as V
 from stayframe.plans.ordering import number_within_groups
 from stayframe.plans.joins import lookup
+from stayframe.plans.sizing import at_most_rows
 
 DX = "apacheadmissiondx"
+# So many labels take a few MB.
+FEW_LABELS = 50_000
 
 
 def select_stay_columns(patients: DataFrame) -> DataFrame:
@@ -60,21 +63,15 @@ def single_stay_patients(
 ) -> DataFrame:
     """Rows of people with exactly one stay; people with more are dropped entirely.
 
-    One aggregation on the person key carries the row along, so there is no join
-    back; partial aggregation folds a person with many stays map-side.
+    People are counted by their key alone, next to one stay key of fixed width, which a
+    hash aggregate folds map-side. The keys of single stays then pick the rows.
     """
-    cols = patients.columns
-    carried = [c for c in cols if c != person_col]
-    per_person = (
+    single = (
         patients.where(F.col(person_col).isNotNull())
-        .groupBy(person_col)
-        .agg(
-            F.count(stay_col).alias("_n_stays"),
-            F.max_by(F.struct(*carried), F.col(stay_col)).alias("_row"),
-        )
-        .where(F.col("_n_stays") == 1)
+        .groupBy(person_col).agg(F.count(stay_col).alias("_n_stays"), F.max(stay_col).alias(stay_col))
+        .where(F.col("_n_stays") == 1).drop("_n_stays")
     )
-    return per_person.select(person_col, "_row.*").select(*cols)
+    return patients.join(single, [person_col, stay_col], "left_semi").select(*patients.columns)
 
 
 def cohort_stay_ids(cohort: DataFrame, stay_col: str = spec.STAY) -> DataFrame:
@@ -94,11 +91,15 @@ def diagnosis_dictionary(
     """Label-to-code table: labels ordered by their first row in ``order`` get 0, 1, ...
 
     The default order is the stay key; pass the source file position columns to
-    code by first appearance in file order.
+    code by first appearance in file order. Labels are sorted in one task if a count
+    shows that they are few.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    first = F.min(order[0] if len(order) == 1 else F.struct(*order)).alias("_first")
     labels = cohort.groupBy(diagnosis_label(label_col).alias("label")).agg(first)
-    numbered = number_within_groups(labels, [], [F.col("_first")], out_col="_pos")
+    if at_most_rows(labels, FEW_LABELS):
+        numbered = labels.withColumn("_pos", F.row_number().over(Window.orderBy("_first")))
+    else:
+        numbered = number_within_groups(labels, [], [F.col("_first")], out_col="_pos")
     return numbered.select("label", (F.col("_pos") - 1).cast("int").alias("code"))
 
 
@@ -147,12 +148,12 @@ def build_cohort(
     ``patients`` must carry the stay columns, ``uniquepid`` and any ``order``
     columns. Take :func:`select_model_columns` of the first result for the
     model statics. ``materialize`` (for instance a checkpoint) is applied to the
-    eligible stays, the dictionary and the result. Each is read by several
-    branches of the plans downstream, so storing it computes it once.
+    eligible stays and the result. Each is read by several branches of the plans
+    downstream, so storing it computes it once.
     """
     keep = materialize or (lambda df: df)
     eligible = keep(eligible_stays(patients, min_age, max_age))
-    dictionary = keep(diagnosis_dictionary(eligible, order))
+    dictionary = diagnosis_dictionary(eligible, order)
     coded = apply_dictionary(encode_categories(eligible), dictionary)
     stays = coded.select(
         *[F.col(c).cast(spec.MODEL_TYPES[c]).alias(c) for c in spec.STAY_COLUMNS]

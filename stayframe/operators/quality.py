@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stayframe import spec
 from stayframe.functions import values as V
 from stayframe.plans.joins import keep_keys
 
+# Name of the observed number of stays that pass the length gate.
+ACCEPTED = "accepted_stays"
+
 
 def impute_zero(hourly: DataFrame) -> DataFrame:
     """Every null in every numeric column becomes 0."""
@@ -105,17 +108,23 @@ def filter_series_length(
 
 def gate_series_length(
     hourly: DataFrame, min_bins: int = spec.MIN_BINS, max_bins: int = spec.MAX_BINS,
-    stay_col: str = spec.STAY,
+    stay_col: str = spec.STAY, offset_col: str = spec.OFFSET, accepted: Observation | None = None,
 ) -> DataFrame:
     """Rows of stays that pass the length gate.
 
     The count is a window over the stay, so rows already partitioned by stay
-    (as binned rows are) are gated without another shuffle.
+    (as binned rows are) are gated without another shuffle. ``accepted`` counts the stays
+    that pass, as ``accepted_stays``, during the first job that reads the result.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(stay_col))
-    return hourly.withColumn("_n_bins", n).where(
-        F.col("_n_bins").between(min_bins, max_bins)
-    ).drop("_n_bins")
+    stay = Window.partitionBy(stay_col)
+    counted = hourly.withColumn("_n_bins", F.count(F.lit(1)).over(stay))
+    if accepted:
+        counted = counted.withColumn("_first", F.min(offset_col).over(stay))
+    gated = counted.where(F.col("_n_bins").between(min_bins, max_bins))
+    if accepted:
+        # A stay has one row for each hour, so exactly one is its first.
+        gated = gated.observe(accepted, F.count_if(F.col(offset_col) == F.col("_first")).alias(ACCEPTED))
+    return gated.drop("_n_bins", "_first")
 
 
 def rejected_stays(

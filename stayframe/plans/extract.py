@@ -14,8 +14,8 @@ The cohort table is written first and read back. This cuts the lineage, so
 later stages start from stored rows rather than recomputing the cohort, and it
 gives Spark file statistics for its join choices. The cohort's cleaned events are
 stored for the time of the run, as features and exports both read them. The feature
-table is written next and read back; the accepted-stay count and the per-stay exports come from
-it. Exports of stays without an accepted series are pruned by a semi-join
+table is written next, which also counts the accepted stays, and read back; the per-stay
+exports come from it. Exports of stays without an accepted series are pruned by a semi-join
 before they are written, so no folder has to be deleted afterwards. Every write
 replaces its folder, so a rerun after a stop ends with the same outputs and no
 duplicated or stale rows.
@@ -27,7 +27,7 @@ import os
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,19 +107,20 @@ def extract_hourly_dataset(
             # Both the features and the exports need the events: the raw logs are read once.
             lab = scratch.enter_context(stored(E.restrict_to_cohort(lab, model), "lab-events"))
             nurse = scratch.enter_context(stored(E.restrict_to_cohort(nurse, model), "nurse-events"))
-        features = H.hourly_features(lab, nurse, model, options)
+        accepted_stays = Observation()
+        features = H.hourly_features(lab, nurse, model, options, accepted_stays)
         S.write_table(features, out("features"), export_format)
         features = S.read_table_back(
             spark, out("features"), spec.feature_schema(options.variable_columns), export_format)
 
-        # One row per accepted stay, stored once: the count and the three size
-        # checks of the pruning semi-joins then read a small table.
-        accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
-        result = ExtractResult(features, accepted.count(), stays.count(), output_dir)
+        result = ExtractResult(features, accepted_stays.get[Q.ACCEPTED], stays.count(), output_dir)
         counts = [(result.accepted_stays, result.cohort_stays)]
         S.write_table(spark.createDataFrame(counts, "accepted_stays long, cohort_stays long"),
                       out("summary"), export_format)
         if per_stay:
+            # One row per accepted stay, stored once: the three size checks of the
+            # pruning semi-joins then read a small table.
+            accepted = materialize(features.select(spec.STAY).distinct(), "accepted-stays")
             S.write_per_stay(Q.prune_stays(model, accepted), out("statics"),
                              ["hospitaladmitoffset"], export_format)
             for name, events in (("lab", lab), ("nurse", nurse)):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stayframe import spec
@@ -90,10 +90,11 @@ def hourly_rows(
 
 
 def finish_features(
-    hourly: DataFrame, options: spec.SeriesOptions = spec.SeriesOptions()
+    hourly: DataFrame, options: spec.SeriesOptions = spec.SeriesOptions(),
+    accepted: Observation | None = None,
 ) -> DataFrame:
     """Length gate, imputation and clamping of hourly rows with statics."""
-    gated = Q.gate_series_length(hourly, options.min_bins, options.max_bins)
+    gated = Q.gate_series_length(hourly, options.min_bins, options.max_bins, accepted=accepted)
     # The gate only counts rows, so running it before imputation changes no value
     # and leaves the fill windows at most max_bins rows per stay.
     filled = Q.impute(gated, options.strategy, columns=options.variable_columns)
@@ -102,10 +103,13 @@ def finish_features(
 
 def hourly_features(
     lab_events: DataFrame, nurse_events: DataFrame, model: DataFrame,
-    options: spec.SeriesOptions = spec.SeriesOptions(),
+    options: spec.SeriesOptions = spec.SeriesOptions(), accepted: Observation | None = None,
 ) -> DataFrame:
-    """Accepted stays' hourly feature rows: binned, with statics, filled, gated, clamped."""
-    return finish_features(hourly_rows(lab_events, nurse_events, model, options), options)
+    """Accepted stays' hourly feature rows: binned, with statics, filled, gated, clamped.
+
+    ``accepted`` counts the accepted stays while the rows are computed for the first time.
+    """
+    return finish_features(hourly_rows(lab_events, nurse_events, model, options), options, accepted)
 
 
 def hourly_vitals(nurse_events: DataFrame, width: int = spec.BIN_WIDTH) -> DataFrame:

@@ -98,3 +98,28 @@ def test_salted_lookup_codes_like_the_broadcast(spark, data_root):
     ).select("patientunitstayid", "code")
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
     assert large.count() == patients.count()
+
+
+def test_cohort_needs_no_sort_aggregate_and_two_stored_tables(spark, data_root):
+    from stayframe.operators import cohort as C
+    from stayframe.sources import tables as R
+
+    stored = []
+
+    def keep(df):
+        stored.append(_plan(df))
+        return df
+
+    C.build_cohort(R.read_patient(spark, os.path.join(data_root, "sf0.001")), materialize=keep)
+    assert len(stored) == 2
+    assert not any("SortAggregate" in plan for plan in stored) and "HashAggregate" in stored[0]
+
+
+def test_accepted_stays_are_counted_on_the_way(spark, data_root):
+    from pyspark.sql import Observation
+
+    source, accepted = os.path.join(data_root, "sf0.001"), Observation()
+    features = jobs.hourly_features(spark, source, accepted=accepted)
+    features.write.format("noop").mode("overwrite").save()
+    assert accepted.get == {"accepted_stays": jobs.accepted_stay_count(spark, source).first()[0]}
+    assert accepted.get["accepted_stays"] == features.select("patientunitstayid").distinct().count() > 0
