@@ -24,6 +24,7 @@ from stayframe.plans import hourly as H
 from stayframe.plans.storage import materialize, scratch_path, stored
 from stayframe.sources import sinks as S
 from stayframe.sources import tables as R
+from stayframe.sources.exports import StayExports
 
 EVENT_COLUMNS = spec.EVENT_SCHEMA.fieldNames()
 
@@ -441,6 +442,29 @@ def prune_stays(
     return Q.prune_stays(model, accepted)
 
 
+def prune_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exported rows of each stay that is left after an export tree lost the rejected stays.
+
+    The tree has statics, lab and charting events of the whole cohort, and the hourly rows of
+    accepted stays. It is written first; what is to go follows from its folders alone.
+    """
+    exports = StayExports(spark)
+    model = _model(spark, source_dir)
+    exports.write("statics", model, ["hospitaladmitoffset"])
+    with stored(E.restrict_to_cohort(_lab_events(spark, source_dir), model), "lab-events") as lab, \
+            stored(E.restrict_to_cohort(_nurse_events(spark, source_dir), model), "nurse-events") as nurse:
+        exports.write("lab", lab, [spec.OFFSET])
+        exports.write("nurse", nurse, [spec.OFFSET])
+        exports.write("series", H.hourly_features(lab, nurse, model), [spec.OFFSET])
+    exports.prune(by="series")
+    left = exports.read("statics", X.MODEL_SCHEMA).select(spec.STAY)
+    for name, schema in (("lab", spec.EVENT_SCHEMA), ("nurse", spec.EVENT_SCHEMA), ("series", spec.feature_schema())):
+        column = "hourly_rows" if name == "series" else f"{name}_rows"
+        rows = exports.read(name, schema).groupBy(spec.STAY).agg(F.count("*").alias(column))
+        left = left.join(rows, spec.STAY, "left").na.fill(0, [column])
+    return left
+
+
 def rejected_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     model = _model(spark, source_dir)
     hourly = H.hourly_rows(_lab_events(spark, source_dir), _nurse_events(spark, source_dir), model)

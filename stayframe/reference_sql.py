@@ -219,6 +219,10 @@ PRUNE_STAYS = (
     f"{_ALL}SELECT {MODEL_COLS} FROM COHORT WHERE patientunitstayid IN "
     f"(SELECT patientunitstayid FROM GATED)"
 )
+PRUNE_EXPORTS = f"""{_ALL}SELECT patientunitstayid, coalesce(l.n, 0) AS lab_rows, coalesce(c.n, 0) AS nurse_rows, n_bins AS hourly_rows
+FROM NB LEFT JOIN (SELECT patientunitstayid, count(*) AS n FROM LABE GROUP BY 1) l USING (patientunitstayid)
+LEFT JOIN (SELECT patientunitstayid, count(*) AS n FROM NCE GROUP BY 1) c USING (patientunitstayid)
+WHERE n_bins BETWEEN {spec.MIN_BINS} AND {spec.MAX_BINS}"""
 REJECTED_STAYS = f"""{_ALL}SELECT patientunitstayid, n_bins,
   CASE WHEN n_bins = 0 THEN 'no_events' WHEN n_bins < {spec.MIN_BINS} THEN 'too_few_bins'
        ELSE 'too_many_bins' END AS reason
@@ -438,6 +442,7 @@ def reference_sql() -> dict[str, str]:
         "hourly_features_forward": HOURLY_FEATURES_FORWARD,
         "accepted_stay_count": ACCEPTED_STAY_COUNT,
         "prune_stays": PRUNE_STAYS,
+        "prune_exports": PRUNE_EXPORTS,
         "rejected_stays": REJECTED_STAYS,
         "first_day_summary": FIRST_DAY_SUMMARY,
         "stay_event_profile": STAY_EVENT_PROFILE,

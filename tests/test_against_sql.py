@@ -17,6 +17,7 @@ QUERIES = [
     "resolve_duplicates", "pad_variables", "order_events", "events_to_timeseries",
     "fill_bin_mean", "bin_timeseries", "hourly_vitals", "impute_backward", "clip_ranges",
     "hourly_features", "hourly_features_forward", "rejected_stays", "accepted_stay_count",
+    "prune_exports",
 ]
 REPORTS = ["first_day_summary", "stay_event_profile", "feature_quality_report", "cohort_characteristics"]
 
