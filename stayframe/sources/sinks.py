@@ -2,8 +2,9 @@
 
 Per-stay exports use ``partitionBy`` on the stay key, so the key lives in the
 folder name (``patientunitstayid=<id>``) and partition pruning applies when one
-stay is read back. Rows are range-partitioned on (stay, order) and sorted within
-partitions before the write. A stay too large for one task is split over several
+stay is read back. Counts of rows per stay and hour assign the stays to writers, and each
+writer sorts its rows first. Counting needs no values, so they are computed once, for the
+write. A stay too large for one task is split over several
 consecutive tasks, and reading its files in name order still gives
 non-decreasing order values. Writes replace the target folder, so a rerun after
 a stop leaves no stale or doubled rows.
@@ -14,11 +15,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stayframe import spec
+from stayframe.plans.storage import materialize
 from stayframe.sources.tables import CSV_OPTIONS, bind, read_raw
 
 
@@ -49,22 +51,53 @@ def read_table_back(
     return bind(read_raw(spark, path, fmt), schema)
 
 
+def rows_per_hour(df: DataFrame, order_col: str, stay_col: str = spec.STAY) -> DataFrame:
+    """Number of rows of each stay and hour, where an hour has 60 steps of ``order_col``; nulls come last."""
+    return df.groupBy(stay_col, _hour(order_col).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _hour(order_col: str) -> Column:
+    return F.coalesce(F.floor(F.col(order_col) / 60).cast("long"), F.lit(2**63 - 1))
+
+
+def assign_writers(
+    df: DataFrame, order_col: str, num_writers: int, stay_col: str = spec.STAY, out_col: str = "_writer",
+) -> DataFrame:
+    """``df`` with the number of the task that writes each row.
+
+    A stay goes to the writer that its key's hash names. One with more rows than a writer's
+    fair share is cut between hours and goes to as many consecutive writers as it has
+    shares. So there are fewer such stays than writers, and their cuts can be broadcast.
+    """
+    counts = materialize(rows_per_hour(df, order_col, stay_col), "rows-per-hour")
+    share = -(-(counts.agg(F.sum("n")).first()[0] or 1) // num_writers)
+    stay = Window.partitionBy(stay_col)
+    piece = F.floor((F.sum("n").over(stay.orderBy("hour")) - F.col("n")) / share)
+    cuts = (
+        counts.withColumn("piece", piece).where(F.col("piece") > 0)
+        .groupBy(stay_col, "piece").agg(F.min("hour").alias("hour"))
+        .groupBy(stay_col).agg(F.collect_list("hour").alias("_cuts")))
+    placed = df.join(F.broadcast(cuts), stay_col, "left")
+    pieces = F.coalesce(F.size("_cuts"), F.lit(0))
+    at = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= _hour(order_col))), F.lit(0))
+    first = F.pmod(F.xxhash64(stay_col), F.lit(num_writers) - pieces)
+    return placed.select(*df.columns, (first + at).cast("int").alias(out_col))
+
+
 def write_per_stay(
     df: DataFrame, path: str, order: Sequence[str], fmt: str = "parquet",
     stay_col: str = spec.STAY, num_partitions: int | None = None,
 ) -> str:
     """One folder per stay, rows sorted by ``order`` with nulls last.
 
-    The partition count is explicit (default: the session's shuffle partitions):
-    each task opens one file per stay in its key range, and adaptive execution
-    would otherwise merge small ranges into a few tasks that open thousands of
-    files one after another.
+    The number of writers is explicit (default: the session's shuffle partitions):
+    each opens one file per stay that it has, one after another, and adaptive execution
+    would otherwise merge small partitions into a few tasks that open thousands of files.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(stay_col).asc()] + [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    _writer(ranged, fmt).partitionBy(stay_col).save(path)
+    dealt = assign_writers(df, order[0], n, stay_col).repartitionById(n, "_writer")
+    _writer(dealt.sortWithinPartitions(*keys).drop("_writer"), fmt).partitionBy(stay_col).save(path)
     return path
 
 
