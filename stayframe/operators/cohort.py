@@ -87,20 +87,26 @@ def diagnosis_label(c: str | Column = DX) -> Column:
 
 def diagnosis_dictionary(
     cohort: DataFrame, order: Sequence[str] = (spec.STAY,), label_col: str = DX,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Label-to-code table: labels ordered by their first row in ``order`` get 0, 1, ...
 
     The default order is the stay key; pass the source file position columns to
-    code by first appearance in file order. Labels are sorted in one task if a count
-    shows that they are few.
+    code by first appearance in file order. Labels in an earlier dictionary ``known`` are
+    left out, and the others get the codes that follow it. Labels are sorted in one task if
+    a count shows that they are few.
     """
     first = F.min(order[0] if len(order) == 1 else F.struct(*order)).alias("_first")
     labels = cohort.groupBy(diagnosis_label(label_col).alias("label")).agg(first)
+    start = 0
+    if known is not None:
+        labels = labels.join(known, "label", "left_anti")
+        start = known.agg(F.coalesce(F.max("code") + 1, F.lit(0))).first()[0]
     if at_most_rows(labels, FEW_LABELS):
         numbered = labels.withColumn("_pos", F.row_number().over(Window.orderBy("_first")))
     else:
         numbered = number_within_groups(labels, [], [F.col("_first")], out_col="_pos")
-    return numbered.select("label", (F.col("_pos") - 1).cast("int").alias("code"))
+    return numbered.select("label", (F.col("_pos") - 1 + start).cast("int").alias("code"))
 
 
 def apply_dictionary(
@@ -109,8 +115,8 @@ def apply_dictionary(
 ) -> DataFrame:
     """Replace the diagnosis by its code (null when the label is not in the dictionary).
 
-    The dictionary has one row per distinct label. It is broadcast when its row
-    count is checked small. Otherwise the join is salted by stay, because labels
+    The dictionary has one row per distinct label. It is broadcast when its rows
+    and bytes are checked small. Otherwise the join is salted by stay, because labels
     are heavily skewed and one label may carry a large share of the stays.
     """
     labelled = patients.withColumn("_label", diagnosis_label(label_col))
@@ -142,6 +148,7 @@ def build_cohort(
     max_age: int = spec.MAX_AGE,
     order: Sequence[str] = (spec.STAY,),
     materialize: Callable[[DataFrame], DataFrame] | None = None,
+    dictionary_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The 13-column coded stay table of the cohort and its diagnosis dictionary.
 
@@ -149,11 +156,12 @@ def build_cohort(
     columns. Take :func:`select_model_columns` of the first result for the
     model statics. ``materialize`` (for instance a checkpoint) is applied to the
     eligible stays and the result. Each is read by several branches of the plans
-    downstream, so storing it computes it once.
+    downstream, so storing it computes it once. ``dictionary_of`` gets the eligible stays and
+    returns their dictionary, by default a new one.
     """
     keep = materialize or (lambda df: df)
     eligible = keep(eligible_stays(patients, min_age, max_age))
-    dictionary = diagnosis_dictionary(eligible, order)
+    dictionary = dictionary_of(eligible) if dictionary_of else diagnosis_dictionary(eligible, order)
     coded = apply_dictionary(encode_categories(eligible), dictionary)
     stays = coded.select(
         *[F.col(c).cast(spec.MODEL_TYPES[c]).alias(c) for c in spec.STAY_COLUMNS]

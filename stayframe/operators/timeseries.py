@@ -135,7 +135,7 @@ def order_by_offset(
 
     Events without an offset may come in any order, so many of them are spread by their values.
     """
-    spread = F.pmod(F.xxhash64(*events.columns), F.lit(SALT_BUCKETS))
+    spread = F.coalesce(F.pmod(F.xxhash64(*events.columns), F.lit(SALT_BUCKETS)), F.lit(0))
     blocks = [hour_block(offset_col), F.when(F.col(offset_col).isNull(), spread).otherwise(0)]
     return number_in_blocks(events, stay_col, blocks, [F.col(offset_col)], out_col)
 

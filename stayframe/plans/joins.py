@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.plans.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from stayframe.plans.sizing import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, broadcast_if_small
 
 SALT_BUCKETS = 32
 _SALT = "_salt"
@@ -30,14 +30,15 @@ def lookup(
     how: str = "left",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (at most one row per key) without a hot key in one task.
 
-    ``table`` is broadcast when its row count is checked small. Otherwise each row
+    ``table`` is broadcast when its row count and its bytes are checked small. Otherwise each row
     gets a salt from a hash of ``spread_cols`` and the table is repeated once per
     salt, so the join on (key, salt) matches exactly as the plain join would.
     """
-    small, is_small = broadcast_if_small(table, broadcast_max_rows)
+    small, is_small = broadcast_if_small(table, broadcast_max_rows, broadcast_max_bytes)
     if is_small:
         return rows.join(small, key_col, how)
     # The salt is a hash of the row's own values, so a retried task sends every

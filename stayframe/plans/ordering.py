@@ -86,14 +86,18 @@ def number_in_blocks(
 
     ``blocks`` are non-null values, computed from a row alone, that never decrease along
     ``order``. Each task numbers whole blocks; a block starts after the rows of the earlier
-    ones, which takes one count per group and block. Rows without a group are left out.
+    ones, which takes the last number of each block. Rows without a group are left out.
+
+    Last numbers are taken from whole numbered rows, so that both branches need the same
+    exchange of rows: Spark then reads and shuffles the log once.
     """
     names = [f"_block_{i}" for i in range(len(blocks))]
     keys = [group_col, *names]
     rows = df.withColumns(dict(zip(names, blocks))).where(F.col(group_col).isNotNull())
     earlier = Window.partitionBy(group_col).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT)).select(
-        *keys, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_START))
     local = rows.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    last = F.max(F.struct(_LOCAL, *df.columns))[_LOCAL]
+    starts = local.groupBy(*keys).agg(last.alias(_COUNT)).select(
+        *keys, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_START))
     numbered = local.join(starts, keys)
     return numbered.select(*df.columns, (F.col(_LOCAL) + F.col(_START)).cast("int").alias(out_col))

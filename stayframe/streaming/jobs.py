@@ -123,6 +123,7 @@ class FeatureRefresh:
                  options: spec.SeriesOptions = spec.SeriesOptions()):
         self.events_dir = os.path.join(root, "event_store")
         self.features_dir = os.path.join(root, "feature_store")
+        self.stays_dir = os.path.join(root, "stays")
         self.model = model
         self.buckets = buckets
         self.options = options
@@ -167,6 +168,19 @@ class FeatureRefresh:
         )
 
 
+    def apply_statics(self, stays: DataFrame) -> None:
+        """Recompute the buckets whose statics differ from those last applied, then store these."""
+        spark = stays.sparkSession
+        if not S.is_written(spark, self.stays_dir):
+            self.rebuild(spark, list(range(self.buckets)))
+        else:
+            applied = C.select_model_columns(S.read_table_back(spark, self.stays_dir, STAY_TABLE_SCHEMA))
+            changed = self.model.exceptAll(applied).union(applied.exceptAll(self.model))
+            rows = changed.select(stay_bucket(buckets=self.buckets).alias(BUCKET)).distinct().collect()
+            self.rebuild(spark, sorted(r[0] for r in rows))
+        S.write_table(stays, self.stays_dir)
+
+
 def read_feature_store(spark: SparkSession, root: str) -> DataFrame:
     """Current feature rows of the store (markers left out)."""
     path = os.path.join(root, "feature_store")
@@ -200,11 +214,9 @@ def run_feature_stream(
     stays = C.build_cohort(patients, materialize=materialize)[0]
     model = C.select_model_columns(stays)
     refresh = FeatureRefresh(root, model, buckets, options)
-    stays_dir = os.path.join(root, "stays")
     if not S.path_exists(spark, refresh.events_dir):
         # Nothing was computed yet, so whatever the batches below leave behind has these statics.
-        S.write_table(stays, stays_dir)
-    known = S.is_written(spark, stays_dir)
+        S.write_table(stays, refresh.stays_dir)
 
     lab = E.lab_events(R.bind(_source(spark, lab_path, max_files_per_trigger), spec.LAB_SCHEMA))
     nurse = E.nurse_events(
@@ -218,14 +230,7 @@ def run_feature_stream(
         .start()
     )
     query.awaitTermination()
-    if not known:
-        refresh.rebuild(spark, list(range(buckets)))
-    else:
-        applied = C.select_model_columns(S.read_table_back(spark, stays_dir, STAY_TABLE_SCHEMA))
-        changed = model.exceptAll(applied).union(applied.exceptAll(model))
-        rows = changed.select(stay_bucket(buckets=buckets).alias(BUCKET)).distinct().collect()
-        refresh.rebuild(spark, sorted(r[0] for r in rows))
-    S.write_table(stays, stays_dir)
+    refresh.apply_statics(stays)
     if not S.path_exists(spark, os.path.join(root, "feature_store")):
         return spark.createDataFrame([], spec.feature_schema())
     return read_feature_store(spark, root)

@@ -123,3 +123,12 @@ def test_accepted_stays_are_counted_on_the_way(spark, data_root):
     features.write.format("noop").mode("overwrite").save()
     assert accepted.get == {"accepted_stays": jobs.accepted_stay_count(spark, source).first()[0]}
     assert accepted.get["accepted_stays"] == features.select("patientunitstayid").distinct().count() > 0
+
+
+def test_numbering_reads_each_log_once(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for job, logs in ((jobs.order_events, ("lab", "nursecharting")), (jobs.sort_within_stay, ("lab",))):
+        numbered = job(spark, source)
+        numbered.collect()
+        plan = _plan(numbered).split("== Initial Plan ==")[0]
+        assert [plan.count(f"{log}.parquet") for log in logs] == [1] * len(logs)
