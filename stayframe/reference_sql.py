@@ -9,6 +9,8 @@ on the same tables and compare. Queries whose output is not fully determined
 
 from __future__ import annotations
 
+import string
+
 from stayframe import spec
 
 _WS = "e' \\t\\n\\r\\x0b\\x0c'"
@@ -316,6 +318,32 @@ COHORT_CHARACTERISTICS = f"""{_ALL}SELECT
   median(admissionweight) AS median_weight, CAST(median(unitdischargeoffset) AS DOUBLE) AS median_stay_minutes
 FROM COHORT GROUP BY 1, 2"""
 
+
+
+def _plain(x: str) -> str:
+    return f"translate(trim({x}, {_WS}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+# Candidates are found by their corrected spelling; each has the first reason that holds.
+QUARANTINE_EVENTS = f"""WITH X AS (
+  SELECT 'lab' AS source, labid AS event_id, patientunitstayid, labname AS item, labresult AS raw_value,
+    labresultoffset AS minute, labname IN ({_in(spec.LAB_ITEMS)}) AS exact
+  FROM lab WHERE {_plain('labname')} IN ({_in(x.lower() for x in spec.LAB_ITEMS)})
+  UNION ALL
+  SELECT 'nursecharting', nursingchartid, patientunitstayid, nursingchartcelltypevalname, nursingchartvalue, nursingchartoffset,
+    coalesce(nursingchartcelltypevallabel IN ({_in(spec.NURSE_LABELS)}), false)
+      OR coalesce(nursingchartcelltypevalname IN ({_in(spec.NURSE_NAMES)}), false)
+  FROM nursecharting
+  WHERE {_plain('nursingchartcelltypevallabel')} IN ({_in(x.lower() for x in spec.NURSE_LABELS)})
+     OR {_plain('nursingchartcelltypevalname')} IN ({_in(x.lower() for x in spec.NURSE_NAMES)})),
+R AS (
+  SELECT *, CASE WHEN patientunitstayid NOT IN (SELECT patientunitstayid FROM patient) THEN 'unknown_stay'
+    WHEN NOT exact THEN 'misspelt' WHEN minute IS NULL THEN 'no_offset'
+    WHEN raw_value IS NULL OR trim(raw_value, {_WS}) = '' THEN 'missing'
+    WHEN ({_num('raw_value')}) IS NULL THEN 'unparsable' END AS reason
+  FROM X)
+SELECT DISTINCT source, event_id, patientunitstayid, item, raw_value, reason FROM R WHERE reason IS NOT NULL"""
+
 _COHORT = _with(COHORT_CTES)
 CSV_SCAN = f"{_COHORT}SELECT * FROM P"
 SELECT_STAY_COLUMNS = f"SELECT {STAY_COLS} FROM patient"
@@ -448,6 +476,7 @@ def reference_sql() -> dict[str, str]:
         "stay_event_profile": STAY_EVENT_PROFILE,
         "feature_quality_report": FEATURE_QUALITY_REPORT,
         "cohort_characteristics": COHORT_CHARACTERISTICS,
+        "quarantine_events": QUARANTINE_EVENTS,
         "stays_sink": STAY_TABLE,
         "stays_partitioned_sink": BUILD_COHORT,
         "lab_partitioned_sink": LAB_OF_COHORT,

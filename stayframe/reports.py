@@ -5,6 +5,9 @@ They show what cleaning and the length gate cost before a model is trained.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from stayframe.operators import events as E
 from stayframe.operators import quality as Q
 from stayframe.operators import timeseries as TS
 from stayframe.plans import hourly as H
+from stayframe.plans.joins import lookup
 from stayframe.plans.storage import materialize
 from stayframe.sources import tables as R
 
@@ -110,3 +114,47 @@ def cohort_characteristics(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("unitdischargestatus") == spec.STATUS_CODES["Expired"]).alias("unit_deaths"),
         F.median("age").alias("median_age"), F.median("admissionheight").alias("median_height"),
         F.median("admissionweight").alias("median_weight"), F.median("unitdischargeoffset").alias("median_stay_minutes"))
+
+
+def _plain(item: str) -> Column:
+    """Item text without outer white space and ASCII capitals."""
+    return F.translate(V.trim_ascii(item), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _listed(item: str, wanted: Sequence[str]) -> tuple[Column, Column]:
+    """Whether an item is wanted but for its spelling, and exactly."""
+    item_is = lambda column, values: F.coalesce(column.isin(*values), F.lit(False))
+    return item_is(_plain(item), [w.lower() for w in wanted]), item_is(F.col(item), wanted)
+
+
+def quarantine_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw results and charted values that the features lose or can't use, with the first reason that holds.
+
+    For repair at the source: items and values are exactly as delivered, stays outside the
+    cohort count too, and a row that was delivered twice is listed once.
+    """
+    lab = R.read_raw(spark, R.table_path(source_dir, "lab"))
+    nurse = R.read_raw(spark, R.table_path(source_dir, "nursecharting"))
+    lab_like, lab_exact = _listed("labname", spec.LAB_ITEMS)
+    label_like, label_exact = _listed("nursingchartcelltypevallabel", spec.NURSE_LABELS)
+    name_like, name_exact = _listed("nursingchartcelltypevalname", spec.NURSE_NAMES)
+
+    def candidates(table: DataFrame, source: str, like: Column, exact: Column, *columns: str) -> DataFrame:
+        names = ("event_id", "minute", "item", "raw_value")
+        return table.where(like).select(
+            F.lit(source).alias("source"), spec.STAY, exact.alias("exact"),
+            *[F.col(c).alias(n) for c, n in zip(columns, names, strict=True)])
+
+    events = candidates(lab, "lab", lab_like, lab_exact, "labid", "labresultoffset", "labname", "labresult").union(
+        candidates(nurse, "nursecharting", label_like | name_like, label_exact | name_exact,
+                   "nursingchartid", "nursingchartoffset", "nursingchartcelltypevalname", "nursingchartvalue"))
+    stays = R.read_raw(spark, R.table_path(source_dir, "patient")).select(spec.STAY).distinct().withColumn("known", F.lit(True))
+    reason = (
+        F.when(F.col("known").isNull(), "unknown_stay")
+        .when(~F.col("exact"), "misspelt")
+        .when(F.col("minute").isNull(), "no_offset")
+        .when(F.coalesce(V.trim_ascii("raw_value"), F.lit("")) == "", "missing")
+        .when(V.parse_number("raw_value").isNull(), "unparsable"))
+    return (
+        lookup(events, stays, spec.STAY, ["event_id"]).withColumn("reason", reason).where("reason is not null")
+        .select("source", "event_id", spec.STAY, "item", "raw_value", "reason").distinct())

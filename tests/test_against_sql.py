@@ -19,7 +19,7 @@ QUERIES = [
     "hourly_features", "hourly_features_forward", "rejected_stays", "accepted_stay_count",
     "prune_exports",
 ]
-REPORTS = ["first_day_summary", "stay_event_profile", "feature_quality_report", "cohort_characteristics"]
+REPORTS = ["first_day_summary", "stay_event_profile", "feature_quality_report", "cohort_characteristics", "quarantine_events"]
 
 
 def _norm(v):
