@@ -317,7 +317,39 @@ COHORT_CHARACTERISTICS = f"""{_ALL}SELECT
   CAST(median(age) AS DOUBLE) AS median_age, median(admissionheight) AS median_height,
   median(admissionweight) AS median_weight, CAST(median(unitdischargeoffset) AS DOUBLE) AS median_stay_minutes
 FROM COHORT GROUP BY 1, 2"""
-
+FEATURES_AS_KNOWN = f"""{_with(COHORT_CTES, EVENT_CTES)}, K AS (
+  SELECT patientunitstayid, labresultoffset AS minute, coalesce(labresultrevisedoffset, labresultoffset) AS entered,
+    CASE WHEN labname = 'bedside glucose' THEN 'glucose' ELSE labname END AS itemname, {_num('labresult')} AS v
+  FROM lab WHERE labname IN ({_in(spec.LAB_ITEMS)})
+  UNION ALL
+  SELECT patientunitstayid, nursingchartoffset, nursingchartentryoffset,
+    CASE WHEN nursingchartcelltypevallabel = 'Arterial Line MAP (mmHg)' THEN 'MAP (mmHg)' ELSE {_RENAMED} END,
+    CASE WHEN nursingchartcelltypevalname = 'Temperature (F)'
+      THEN (v - 32.0) * (CAST(5 AS DOUBLE) / CAST(9 AS DOUBLE)) ELSE v END
+  FROM NCS),
+T AS (SELECT patientunitstayid, unnest(range(1, unitdischargeoffset // 60 + 1)) AS hour FROM COHORT),
+V AS (
+  SELECT T.patientunitstayid, hour, CAST(count(DISTINCT itemname) AS INT) AS n_known, {", ".join(
+      f"arg_max(v, (minute, v)) FILTER (itemname = {_q(n)}) AS {c}" for n, c in VARS)}
+  FROM T LEFT JOIN K ON K.patientunitstayid = T.patientunitstayid AND minute <= 60 * hour AND entered <= 60 * hour
+    AND v IS NOT NULL AND itemname IN ({_in(spec.VARIABLES)})
+  GROUP BY T.patientunitstayid, hour)
+SELECT patientunitstayid, hour, n_known, {", ".join(
+    f"least(greatest(coalesce({c}, {spec.NORMAL_VALUES[c]}), {spec.BOUNDS[c][0]}), {spec.BOUNDS[c][1]})::DOUBLE AS {c}"
+    for _, c in VARS)} FROM V"""
+_STEP = (*spec.VARIABLE_COLUMNS, "age", "admissionheight", "admissionweight")
+TRAINING_SEQUENCES = f"""{_ALL}, F AS (
+  SELECT f.*, hospitaldischargeyear <= 2014 AS training
+  FROM {_clip(_normal('GATED'))} f JOIN COHORT c ON c.patientunitstayid = f.patientunitstayid),
+R AS (SELECT {", ".join(f"min({c}) AS min_{c}, max({c}) AS max_{c}" for c in _STEP)} FROM F WHERE training HAVING count(*) > 0)
+SELECT patientunitstayid, training, CAST(count(*) AS INT) AS n_steps,
+  list([{", ".join(
+      f"CASE WHEN max_{c} = min_{c} THEN 0 ELSE ({c} - min_{c}) / CAST(max_{c} - min_{c} AS DOUBLE) END" for c in _STEP)}]
+    ORDER BY itemoffset) || list_transform(range(200 - count(*)), lambda i: [{", ".join("0.0" for _ in _STEP)}]) AS steps,
+  list(itemoffset ORDER BY itemoffset) AS hours,
+  list(unitdischargeoffset - 60 * itemoffset ORDER BY itemoffset) AS minutes_left,
+  CASE WHEN hospitaldischargestatus < 2 THEN hospitaldischargestatus END AS died
+FROM F CROSS JOIN R GROUP BY patientunitstayid, training, hospitaldischargestatus"""
 
 
 def _plain(x: str) -> str:
@@ -477,6 +509,8 @@ def reference_sql() -> dict[str, str]:
         "feature_quality_report": FEATURE_QUALITY_REPORT,
         "cohort_characteristics": COHORT_CHARACTERISTICS,
         "quarantine_events": QUARANTINE_EVENTS,
+        "features_as_known": FEATURES_AS_KNOWN,
+        "training_sequences": TRAINING_SEQUENCES,
         "stays_sink": STAY_TABLE,
         "stays_partitioned_sink": BUILD_COHORT,
         "lab_partitioned_sink": LAB_OF_COHORT,

@@ -45,7 +45,11 @@ def first_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     The day starts with the admission to the unit. Variables that weren't measured have
     a row too.
     """
-    model, lab, nurse = _cohort_and_events(spark, source_dir)
+    return summarize_first_day(*_cohort_and_events(spark, source_dir))
+
+
+def summarize_first_day(model: DataFrame, lab: DataFrame, nurse: DataFrame) -> DataFrame:
+    """:func:`first_day_summary` of stays and events that are at hand."""
     resolved = TS.resolve_duplicates(H.cohort_events(lab, nurse, model))
     measured = resolved.where(
         F.col(spec.OFFSET).between(0, DAY_MINUTES - 1) & F.col(spec.NAME).isin(*spec.VARIABLES)
