@@ -21,6 +21,7 @@ _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 _HREF = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH_URL = r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""
+_SITE = r"(?s)^.*?://[^/?#]*"
 _AMPERSAND = r"&(?:amp|AMP|#0*38|#[xX]0*26);"
 
 
@@ -35,24 +36,54 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _page_key(url: Column) -> Column:
+    """One text for all ways to write a page's URL that differ in the case of scheme and host, or in the fragment."""
+    site = F.regexp_extract(url, _SITE, 0)
+    rest = F.regexp_extract(url, r"(?s)^(?:.*?://[^/?#]*)?([^#]*)", 1)
+    return F.concat(F.translate(site, ascii_uppercase, ascii_lowercase), rest)
+
+
+def _without_dots(url: Column) -> Column:
+    """The URL with the steps ``.`` and ``..`` of its path taken."""
+    steps = F.split(path(url), "/")
+    # The first step is the empty text before the first slash, which no .. removes.
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    end = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*[^?#]*(.*)$", 1)
+    whole = F.concat(F.regexp_extract(url, _SITE, 0), F.array_join(taken, "/"), end, rest)
+    return F.when(path(url).contains("/."), whole).otherwise(url)
+
+
+def _resolved(page: Column, target: Column) -> Column:
+    """The URL that ``target`` means on a page, as browsers resolve it; null if the page has no host."""
+    site = F.regexp_extract(page, _SITE, 0)
+    folder = F.regexp_extract(path(page), "(?s)^.*/", 0)
+    whole = (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(site == "", None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, "^[^:]*:", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path(page), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(page, "(?s)^[^#]*", 0), target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
+    return _without_dots(whole)
+
+
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Links (a, b) from pages to the URLs that they redirect to or name as canonical.
 
-    Targets may lack the scheme or the host, which are then those of the page. HTML
-    writes ``&`` as an entity, which is decoded. Pages without such a link, URL or HTML
-    give no row.
+    Targets may be relative to the page. HTML writes ``&`` as an entity, which is decoded.
+    Pages without such a link, URL or HTML give no row, nor do relative links on pages
+    whose URL has no ``://``.
     """
     target = F.explode(F.array(
         F.regexp_extract(F.regexp_extract(html_col, _CANONICAL, 0), _HREF, 1),
         F.regexp_extract(F.regexp_extract(html_col, _REFRESH, 0), _REFRESH_URL, 1))).alias("to")
-    links = pages.select(F.col(url_col).alias("a"), target).where("a is not null and to != ''").withColumn(
-        "to", F.regexp_replace("to", _AMPERSAND, "&"))
-    whole = (
-        F.when(F.col("to").contains("://"), F.col("to"))
-        .when(F.col("to").startswith("//"), F.concat(F.regexp_extract("a", "^[^:]*:", 0), "to"))
-        .when(F.col("to").startswith("/"), F.concat(F.regexp_extract("a", "(?s)^.*?://[^/?#]*", 0), "to"))
-        .otherwise(F.concat(F.regexp_extract("a", "(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1), "to")))
-    return links.select("a", whole.alias("b"))
+    links = pages.select(F.col(url_col).alias("a"), target).where("a is not null and to != ''")
+    whole = _resolved(F.col("a"), F.regexp_replace("to", _AMPERSAND, "&"))
+    return links.select("a", whole.alias("b")).where("b is not null")
 
 
 def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,13 +112,13 @@ def judge_pages(
 
     ``rules`` has columns action (allow or block), host and path; ``links`` has pairs of
     URLs (a, b) that are aliases, also of URLs that no page has. A page's own rule
-    comes first; ``rule`` is null where its aliases decide. URLs are compared as they
-    are. A null URL, or one without ``://``, has an empty host and path; it fits only
+    comes first; ``rule`` is null where its aliases decide. URLs mean the same page if they
+    only differ in the case of scheme and host, or in the fragment. A null URL, or one without ``://``, has an empty host and path; it fits only
     rules with both empty. Repeated rows and null ids are kept, other columns are left
     out.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    groups = connected_components(links.select("a", "b"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("written"), _page_key(F.col(url_col)).alias("url"))
+    groups = connected_components(links.select(_page_key(F.col("a")).alias("a"), _page_key(F.col("b")).alias("b")))
     urls = rows.select("url").union(groups.select("node")).where("url is not null").distinct()
     decided = _decisions(urls, rules)
     passed_on = (
@@ -95,5 +126,5 @@ def judge_pages(
         .agg(F.when(F.max(F.col("action") == "allow"), "allow").otherwise("block").alias("group_action")))
     inherited = groups.join(passed_on, "component").select(F.col("node").alias("url"), "group_action")
     return rows.join(decided, "url", "left").join(inherited, "url", "left").select(
-        F.col("id").alias(id_col), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "rule",
+        F.col("id").alias(id_col), host(F.col("written")).alias("host"), path(F.col("written")).alias("path"), "rule",
         F.coalesce("action", "group_action", F.lit("allow")).alias("verdict"))
