@@ -44,6 +44,16 @@ def test_per_stay_files_are_sorted_nulls_last(spark, scratch_dir):
     assert offsets == [-5, 10, 30, 30, None]
 
 
+def test_stay_folders_in_a_local_folder_are_opened_by_tasks_alone(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "events")
+    S.write_per_stay(_events(spark), path, [spec.OFFSET], num_partitions=3)
+    # Hadoop would add a checksum file, and start a process for each of both.
+    files = [f for stay in (1, 2) for f in os.listdir(os.path.join(path, f"{spec.STAY}={stay}"))]
+    assert files and all(f.startswith("part-") and f.endswith(".parquet") for f in files)
+    back = S.read_per_stay(spark, path, spec.EVENT_SCHEMA)
+    assert back.inputFiles() == [] and back.count() == 6
+
+
 def test_rewrite_leaves_no_stale_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "events")
     S.write_per_stay(_events(spark), path, [spec.OFFSET])
