@@ -7,6 +7,7 @@ an export is told by its folder alone, so pruning lists folders and reads no row
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -43,12 +44,19 @@ class StayExports:
     def read(self, export: str, schema: T.StructType) -> DataFrame:
         return S.read_per_stay(self.spark, self.path(export), schema, stay_col=self.stay_col)
 
-    def _stay_folders(self, export: str) -> Iterator[str]:
-        """Names of an export's stay folders, as the file system lists them; other entries are left out."""
+    def _names(self, export: str) -> Iterator[str]:
+        if mounted := S.mounted_folder(self.spark, self.path(export)):
+            with os.scandir(mounted) as entries:
+                yield from (entry.name for entry in entries)
+            return
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(export))
         entries = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatusIterator(folder)
         while entries.hasNext():
-            name = entries.next().getPath().getName()
+            yield entries.next().getPath().getName()
+
+    def _stay_folders(self, export: str) -> Iterator[str]:
+        """Names of an export's stay folders, as the file system lists them; other entries are left out."""
+        for name in self._names(export):
             key, _, value = name.partition("=")
             if key == self.stay_col and value.lstrip("-").isdigit():
                 yield name
@@ -59,9 +67,16 @@ class StayExports:
         Folders that aren't a stay's stay. Pruning again deletes nothing, and after a stop
         halfway it deletes what is left.
         """
+        # A local or mounted tree is looked at directly: each request by way of Hadoop takes far longer.
+        mounted = S.mounted_folder(self.spark, self.root)
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
 
         def prune_one(export: str, name: str) -> bool:
+            if mounted:
+                if os.path.exists(os.path.join(mounted, by, name)):
+                    return False
+                shutil.rmtree(os.path.join(mounted, export, name))
+                return True
             if S.path_exists(self.spark, os.path.join(self.path(by), name)):
                 return False
             folder = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(export), name))
