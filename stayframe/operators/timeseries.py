@@ -13,6 +13,10 @@ Plan shape, at any scale:
    that follow reuse that partitioning without another exchange. A segmented
    look-ahead (per stay and hour, linked by a per-hour table) is available where
    even that bound is too loose.
+
+The shuffle on the stay key has an explicit number of partitions. Adaptive execution would
+merge them by their compressed size, and a task that sorts, shifts and bins so many wide rows
+takes gigabytes of memory.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from stayframe import spec
 from stayframe.functions import values as V
 from stayframe.plans.joins import SALT_BUCKETS
 from stayframe.plans.ordering import number_in_blocks
+from stayframe.plans.sizing import spread
 
 
 def _nan() -> Column:
@@ -266,6 +271,7 @@ def bin_timeseries(
     if lead and segmented_lead:
         binned = lead_columns(wide, lead, stay_col, offset_col, width, segment_col=spec.BIN)
     else:
-        binned = with_bin(lead_columns(wide, lead, stay_col, offset_col), width, offset_col)
+        by_stay = spread(wide, stay_col)
+        binned = with_bin(lead_columns(by_stay, lead, stay_col, offset_col), width, offset_col)
     kept = drop_empty_rows(binned, columns)
     return aggregate_bins(kept, columns, stay_col, offset_col)

@@ -43,6 +43,15 @@ def test_events_are_reduced_before_the_stay_shuffle(spark, data_root):
     assert "partial_max" in lines[min(pair) + 1]
 
 
+def test_wide_rows_of_stays_stay_spread_over_all_partitions(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for job in (jobs.hourly_vitals, jobs.hourly_features):
+        lines = [line for line in _plan(job(spark, source)).splitlines()
+                 if "Exchange hashpartitioning(patientunitstayid" in line and "itemoffset" not in line]
+        # Adaptive execution merges partitions unless their number was asked for.
+        assert lines and "REPARTITION_BY_NUM" in lines[0], job.__name__
+
+
 def test_salted_semi_join_equals_plain(spark):
     from pyspark.sql import functions as F
 
