@@ -22,6 +22,7 @@ from stayframe.functions import values as V
 from stayframe.operators import cohort as C
 from stayframe.operators import events as E
 from stayframe.plans import hourly as H
+from stayframe.plans.sizing import spread
 from stayframe.plans.storage import materialize, scratch_path
 from stayframe.reports import summarize_first_day
 from stayframe.sources import tables as R
@@ -87,7 +88,8 @@ def latest_known(events: DataFrame, stays: DataFrame, entered_col: str = "entere
         F.max(F.when(F.col(spec.NAME) == v, F.col(spec.VALUE))).alias(spec.column_name(v)) for v in spec.VARIABLES])
     # Two fixed-width aggregates a variable, as the largest pair of both would need a sort.
     at = {c: F.when(F.col(c).isNotNull(), F.col(spec.OFFSET)) for c in columns}
-    news = minutes.groupBy(spec.STAY, "hour").agg(
+    # Explicit numbers of partitions, as merged ones hold too many wide rows for a task's memory.
+    news = spread(minutes, spec.STAY, "hour").groupBy(spec.STAY, "hour").agg(
         *[F.max(at[c]).alias(f"{c}_at") for c in columns], *[F.max_by(c, at[c]).alias(c) for c in columns])
 
     last = F.floor(F.col("unitdischargeoffset") / 60).alias("last")
@@ -96,7 +98,7 @@ def latest_known(events: DataFrame, stays: DataFrame, entered_col: str = "entere
     # first of them spans no hours.
     course = Window.partitionBy(spec.STAY).orderBy("hour")
     until = F.least(F.lead("hour").over(course) - 1, F.max("last").over(Window.partitionBy(spec.STAY)))
-    spans = news.unionByName(every_stay, allowMissingColumns=True).select(
+    spans = spread(news.unionByName(every_stay, allowMissingColumns=True), spec.STAY).select(
         spec.STAY, "hour", until.alias("until"),
         *[F.max(F.struct(f"{c}_at", c)).over(course)[c].alias(c) for c in columns])
     hours = F.explode(F.sequence("hour", "until")).alias("hour")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from stayframe import jobs
+from stayframe import jobs, modelling
 
 
 def _plan(df) -> str:
@@ -45,7 +45,7 @@ def test_events_are_reduced_before_the_stay_shuffle(spark, data_root):
 
 def test_wide_rows_of_stays_stay_spread_over_all_partitions(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
-    for job in (jobs.hourly_vitals, jobs.hourly_features):
+    for job in (jobs.hourly_vitals, jobs.hourly_features, modelling.features_as_known):
         lines = [line for line in _plan(job(spark, source)).splitlines()
                  if "Exchange hashpartitioning(patientunitstayid" in line and "itemoffset" not in line]
         # Adaptive execution merges partitions unless their number was asked for.
