@@ -140,6 +140,8 @@ def _write_folders(rows: DataFrame, folder: str, stay_col: str) -> None:
     A file gets its name when it is complete, and a repeated task replaces its own files.
     """
     columns = [c for c in rows.columns if c != stay_col]
+    # Making a dictionary for each column takes most of the time of so small a file. Only texts gain from it.
+    texts = [c for c in columns if isinstance(rows.schema[c].dataType, T.StringType)]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -162,7 +164,7 @@ def _write_folders(rows: DataFrame, folder: str, stay_col: str) -> None:
                     stay, files = key, files + 1
                     path = os.path.join(folder, f"{stay_col}={'__HIVE_DEFAULT_PARTITION__' if key is None else key}")
                     os.makedirs(path, exist_ok=True)
-                    out = pq.ParquetWriter(os.path.join(path, unfinished), values.schema)
+                    out = pq.ParquetWriter(os.path.join(path, unfinished), values.schema, use_dictionary=texts)
                 out.write_batch(values.slice(start, end - start))
                 start = end
         finish()

@@ -54,6 +54,16 @@ def test_stay_folders_in_a_local_folder_are_opened_by_tasks_alone(spark, scratch
     assert back.inputFiles() == [] and back.count() == 6
 
 
+def test_only_texts_of_stay_folders_have_dictionaries(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "events")
+    S.write_per_stay(_events(spark), path, [spec.OFFSET], num_partitions=3)
+    for file in glob.glob(os.path.join(path, f"{spec.STAY}=*", "*.parquet")):
+        group = pq.read_metadata(file).row_group(0)
+        columns = [group.column(i) for i in range(group.num_columns)]
+        assert {c.path_in_schema: c.has_dictionary_page for c in columns} == {
+            spec.OFFSET: False, spec.NAME: True, spec.VALUE: False}
+
+
 def test_rewrite_leaves_no_stale_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "events")
     S.write_per_stay(_events(spark), path, [spec.OFFSET])
