@@ -3,9 +3,10 @@
 Plan shape, at any scale:
 
 1. ``events_to_timeseries`` is one ``groupBy(stay, offset)`` with the duplicate
-   rule folded into per-variable aggregates. Partial aggregation runs map-side
-   before the shuffle, and the shuffle key includes the offset, so a stay with a
-   huge share of the raw rows is spread across all reducers.
+   rule folded into per-variable aggregates. The shuffle key includes the offset,
+   so a stay with a huge share of the raw rows is spread across all reducers. Events
+   are shuffled before they are reduced: a wide row takes several times the memory of
+   an event, and a task that reads a file would hold those of all its minutes.
 2. ``bin_timeseries`` shuffles the wide rows once on the stay key for the
    glucose lead. After the pre-aggregation a stay has at most one wide row per
    distinct minute offset, so the window is bounded by the stay's length in
@@ -14,9 +15,9 @@ Plan shape, at any scale:
    look-ahead (per stay and hour, linked by a per-hour table) is available where
    even that bound is too loose.
 
-The shuffle on the stay key has an explicit number of partitions. Adaptive execution would
-merge them by their compressed size, and a task that sorts, shifts and bins so many wide rows
-takes gigabytes of memory.
+Both shuffles have an explicit number of partitions. Adaptive execution would merge them by
+their compressed size, and a task that makes, sorts, shifts and bins so many wide rows takes
+gigabytes of memory.
 """
 
 from __future__ import annotations
@@ -93,8 +94,9 @@ def events_to_timeseries(
     have other names still make a row (all variables null): they count as
     positions for the glucose lead. Null offsets are dropped.
     """
+    narrow = events.where(F.col(offset_col).isNotNull()).select(stay_col, offset_col, name_col, value_col)
     return (
-        events.where(F.col(offset_col).isNotNull())
+        spread(narrow, stay_col, offset_col)
         .groupBy(stay_col, offset_col)
         .agg(*_variable_aggregates(variables, name_col, value_col))
     )

@@ -32,7 +32,7 @@ def test_events_are_reduced_before_the_stay_shuffle(spark, data_root):
     df = jobs.bin_timeseries(spark, os.path.join(data_root, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     lines = text.splitlines()
-    # The first exchange above the event scans is keyed by (stay, offset), fed by a
+    # The first exchange above the event scans is keyed by (stay, offset) and feeds a
     # partial aggregate, and only the reduced wide rows are shuffled by stay alone.
     pair = [i for i, line in enumerate(lines)
             if "Exchange hashpartitioning(patientunitstayid" in line and "itemoffset" in line]
@@ -40,7 +40,18 @@ def test_events_are_reduced_before_the_stay_shuffle(spark, data_root):
                  if "Exchange hashpartitioning(patientunitstayid" in line
                  and "itemoffset" not in line]
     assert pair and stay_only and min(stay_only) < min(pair)
-    assert "partial_max" in lines[min(pair) + 1]
+    assert "partial_max" in lines[min(pair) - 1]
+
+
+def test_no_task_makes_the_wide_rows_of_a_whole_file(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for job in (jobs.hourly_vitals, jobs.events_to_timeseries, jobs.hourly_features):
+        lines = _plan(job(spark, source)).splitlines()
+        pair = min(i for i, line in enumerate(lines)
+                   if "Exchange hashpartitioning(patientunitstayid" in line and "itemoffset" in line)
+        # Adaptive execution merges partitions unless their number was asked for.
+        assert "REPARTITION_BY_NUM" in lines[pair], job.__name__
+        assert not any("partial_max(CASE" in line for line in lines[pair:]), job.__name__
 
 
 def test_wide_rows_of_stays_stay_spread_over_all_partitions(spark, data_root):
